@@ -134,3 +134,16 @@ def collection_frequency(counts: DataFrame) -> DataFrame:
     """Total occurrences per word, ranked 1.. by occurrences then word."""
     totals = counts.groupBy("word").agg(F.sum("cnt").cast("long").alias("occurrences"))
     return number_rows(totals, [F.col("occurrences").desc(), F.col("word").asc()], "rank")
+
+
+def positional_postings(lines: DataFrame) -> DataFrame:
+    """Positional index: occurrences of each word per (path, line byte offset).
+
+    ``lines`` is ``(path, byte_offset, text)`` as produced by
+    :func:`lexirank.sources.files.file_lines`.
+    """
+    return (
+        lines.select("path", "byte_offset", F.explode(words("text")).alias("word"))
+        .groupBy("word", "path", "byte_offset")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )

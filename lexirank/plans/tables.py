@@ -12,9 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 from lexirank.operators import index as ix
 from lexirank.operators import stats as st
 from lexirank.session import work_dir
+from lexirank.sources import countfiles as cf
+from lexirank.sources import files as fl
+from lexirank.sources import reports as rp
 from lexirank.sources import tables as tb
 
 
@@ -127,3 +131,43 @@ def rank_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.posting_lists(tb.batch_counts(spark, tables_dir, "word", "doc", "cnt"))
+
+
+def line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the files in ``chapter_files`` with their byte offsets."""
+    return fl.file_lines(tb.chapter_files(spark, tables_dir, "path", "content"))
+
+
+def positional_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = fl.file_lines(tb.chapter_files(spark, tables_dir, "path", "content"))
+    return ix.positional_postings(lines)
+
+
+def validate_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.validate_files(tb.chapter_files(spark, tables_dir, "path", "content"))
+
+
+def validate_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every blank or malformed line of ``count_lines`` with its problem.
+
+    Rows repeated with the same (path, line_no) are one line.
+    """
+    lines = tb.count_lines(spark, tables_dir, "path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    bad = cf.malformed_lines(cf.parse_counts(lines), include_blank=True)
+    return bad.select("path", "line_no", "line", "problem")
+
+
+def write_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the passages' term counts as count files; returns the lines read back."""
+    output = output or work_dir(spark, "counts")
+    rp.require_new_paths(spark, [output])
+    cf.write_counts(_passage_counts(spark, tables_dir), output)
+    return rp.read_written_lines(spark, output).select("line_no", "line")
+
+
+def write_index(spark: SparkSession, tables_dir: str, output: str | None = None, shards: int | None = None) -> DataFrame:
+    """Write the passages' ranked report as text; returns the lines read back."""
+    output = output or work_dir(spark, "report")
+    rp.require_new_paths(spark, [output])
+    rp.write_index(passage_index(spark, tables_dir), output, shards)
+    return rp.read_written_lines(spark, output).select("line_no", "line")

@@ -181,3 +181,58 @@ def number_rows(
         .withColumn(col, (F.col("__offset") + local + 1).cast("long"))
         .select(*df.columns, col)
     )
+
+
+def min_before_within(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    value: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = min(``value``) over the rows before each row in its group.
+
+    "Before" is by ``order``, which must be total within a group; the first row
+    of a group gets null.  Same balanced plan as :func:`rank_within`: rows are
+    range-partitioned on ``(group, order)``, the running minimum is computed per
+    (partition, group), and a per-partition summary carries each group's
+    minimum across the partitions it spans.
+    """
+    full_order = [F.col(group).asc()] + list(order)
+    if not _reuse_enabled(df):
+        w = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.min(value).over(w))
+
+    n = _range_partitions(df, partitions)
+    tagged = df.repartitionByRange(n, *_range_keys(df, full_order)).withColumn(_PART, F.spark_partition_id())
+
+    per_group = tagged.groupBy(_PART, group).agg(F.min(value).alias("m"))
+    edges = per_group.groupBy(_PART).agg(
+        F.min(F.struct(F.col(group).alias("g"), F.col("m").alias("m"))).alias("first"),
+        F.max(F.struct(F.col(group).alias("g"), F.col("m").alias("m"))).alias("last"),
+    )
+    # Minimum of a partition's last group over it and all earlier partitions.
+    tail_min = F.min("last.m").over(
+        Window.partitionBy("last.g").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    by_part = Window.orderBy(_PART)
+    carry = (
+        edges.withColumn("tail_min", tail_min)
+        .withColumn("prev_last", F.lag("last.g").over(by_part))
+        .withColumn("prev_min", F.lag("tail_min").over(by_part))
+        .select(
+            F.col(_PART),
+            F.col("first.g").alias("__first_group"),
+            F.when(F.col("prev_last") == F.col("first.g"), F.col("prev_min")).alias("__carry"),
+        )
+    )
+
+    local = Window.partitionBy(_PART, group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.when(F.col(group) == F.col("__first_group"), F.col("__carry"))
+    return (
+        tagged.withColumn("__local", F.min(value).over(local))
+        .join(F.broadcast(carry), _PART, "left")
+        .withColumn(out_col, F.least(F.col("__local"), inherited))
+        .select(*df.columns, out_col)
+    )

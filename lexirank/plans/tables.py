@@ -12,12 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from lexirank.operators import batches as bt
 from lexirank.operators import index as ix
+from lexirank.operators import revisions as rv
 from lexirank.operators import stats as st
 from lexirank.session import work_dir
 from lexirank.sources import countfiles as cf
 from lexirank.sources import files as fl
+from lexirank.sources import index_table as it
 from lexirank.sources import reports as rp
 from lexirank.sources import tables as tb
 
@@ -152,9 +154,10 @@ def validate_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows repeated with the same (path, line_no) are one line.
     """
-    lines = tb.count_lines(spark, tables_dir, "path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    lines = tb.count_lines(spark, tables_dir, "path", "line_no", "line")
     bad = cf.malformed_lines(cf.parse_counts(lines), include_blank=True)
-    return bad.select("path", "line_no", "line", "problem")
+    # Copies are whole equal rows, so only the few bad lines need de-duplicating.
+    return bad.select("path", "line_no", "line", "problem").dropDuplicates(["path", "line_no"])
 
 
 def write_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -171,3 +174,39 @@ def write_index(spark: SparkSession, tables_dir: str, output: str | None = None,
     rp.require_new_paths(spark, [output])
     rp.write_index(passage_index(spark, tables_dir), output, shards)
     return rp.read_written_lines(spark, output).select("line_no", "line")
+
+
+def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tb.doc_revisions(spark, tables_dir, "revision_id", "doc", "revision", "action", "event_time", "text")
+
+
+def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.current_documents(_revisions(spark, tables_dir))
+
+
+def revision_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = tb.doc_revisions(spark, tables_dir, "revision_id", "doc", "revision", "action", "event_time", "arrived_at")
+    return rv.feed_audit(feed)
+
+
+def index_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.count_changes(_passage_counts(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def reindex_revised_documents(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Build the passages' count table, apply the revision feed to it in place, and rank it.
+
+    ``table``: where the bucketed count table lives (a fresh folder by default).
+    """
+    table = table or work_dir(spark, "doc-index")
+    it.create(_passage_counts(spark, tables_dir), table)
+    it.apply_revisions(spark, table, _revisions(spark, tables_dir))
+    return it.read_ranked(spark, table)
+
+
+def cumulative_batch_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Running totals after every batch, stored per batch; returns them as stored."""
+    output = output or work_dir(spark, "batch-snapshots")
+    totals = bt.running_totals(tb.batch_counts(spark, tables_dir, "batch_id", "word", "doc", "cnt"))
+    bt.write_snapshots(totals, output)
+    return spark.read.parquet(output).select("batch_id", "word", "doc", "total")

@@ -41,8 +41,8 @@ def parse_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     t = F.col("__t")
     has_tab = F.instr(t, "\t") > 0
     key = F.when(has_tab, F.substring_index(t, "\t", 1)).otherwise(F.regexp_extract(t, "^(\\S+)", 1))
-    rest = F.when(has_tab, F.regexp_extract(t, "^[^\\t]*\\t(.*)$", 1)).otherwise(
-        F.regexp_extract(t, "^\\S+\\s+(.*)$", 1)
+    rest = F.when(has_tab, F.regexp_extract(t, "(?s)^[^\\t]*\\t(.*)$", 1)).otherwise(
+        F.regexp_extract(t, "(?s)^\\S+\\s+(.*)$", 1)
     )
     field = F.col("__field")
     hyphen = F.instr(F.col("__key"), "-")

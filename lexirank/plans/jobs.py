@@ -17,11 +17,11 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators import index as ix
+from lexirank.session import checkpoint_root
 from lexirank.sources import countfiles as cf
 from lexirank.sources.files import read_corpus, split_paths
 from lexirank.sources.reports import read_written_lines, require_new_paths, write_index
@@ -44,7 +44,7 @@ def build_index(
     """Index text files and write the ranked report to ``output``.
 
     ``counts_path``: also write the per-(word, file) counts there as count
-    files; the counts are then kept (memory and disk) for the two writes.
+    files.
     ``shards``: write ``n`` shard files instead of one ordered report.
     Returns the report rows ``(word, pos, line, shard)``.
     """
@@ -52,14 +52,13 @@ def build_index(
     if not output:
         raise ValueError("usage: an output path is required")
     require_new_paths(spark, [output, counts_path])
-    counts = ix.count_words(read_corpus(spark, plist))
+    checkpoint_root(spark)
+    # Counted once and saved under the checkpoint folder: both writes and the
+    # returned report read the saved counts, and a lost executor never forces
+    # the text to be read again.
+    counts = ix.count_words(read_corpus(spark, plist)).checkpoint()
     if counts_path:
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cf.write_counts(counts, counts_path)
-            return write_index(ix.rank_postings(counts), output, shards)
-        finally:
-            counts.unpersist()
+        cf.write_counts(counts, counts_path)
     return write_index(ix.rank_postings(counts), output, shards)
 
 
@@ -166,16 +165,17 @@ def incremental_index_update(
     ``new_corpus`` and written as a new version; only once that write has
     finished is a new commit marker added, so a failed run leaves the old version in
     place and a rerun gives the same result.  Malformed stored lines go to
-    ``quarantine``.  Returns the merged ranked index ``(word, doc, cnt, pos)``.
+    ``quarantine`` (by default a folder in the store named for the new version).  Returns the merged ranked index ``(word, doc, cnt, pos)``.
     """
     base = current_version(spark, store)
     sources = [base] if base else split_paths(initial or [])
     if not sources:
         raise ValueError("the store has no current version and no initial count files were given")
+    version = f"v-{uuid.uuid4().hex}"
+    quarantine = quarantine or os.path.join(store, f"_quarantine-{version}")
     require_new_paths(spark, [quarantine])
     stored = cf.read_counts(spark, sources, quarantine=quarantine)
     merged = ix.merge_counts(stored, ix.count_words(new_corpus))
-    version = f"v-{uuid.uuid4().hex}"
     target = os.path.join(store, version)
     cf.write_counts(merged, target)
     _commit(spark, store, version)

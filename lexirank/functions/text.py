@@ -45,3 +45,19 @@ def word_count(text: Column | str) -> Column:
 def has_non_ascii(text: Column | str) -> Column:
     """True where ``text`` holds a code point above U+007F (false for null)."""
     return F.coalesce(_col(text).rlike(NON_ASCII_CHAR), F.lit(False))
+
+
+def word_tallies(text: Column | str) -> Column:
+    """Array of ``struct(word, occurrences, holder)`` for a text, ready to sum.
+
+    Each word occurrence gives ``(word, 1, 0)`` and each distinct word once
+    more ``(word, 0, 1)``, so summing per word gives its occurrences and the
+    number of texts that hold it, in a single aggregation.
+    """
+    w = F.coalesce(words(text), F.array().cast("array<string>"))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    every = F.transform(w, lambda x: F.struct(x.alias("word"), one.alias("occurrences"), zero.alias("holder")))
+    distinct = F.transform(
+        F.array_distinct(w), lambda x: F.struct(x.alias("word"), zero.alias("occurrences"), one.alias("holder"))
+    )
+    return F.concat(every, distinct)

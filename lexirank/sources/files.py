@@ -83,6 +83,11 @@ def read_corpus(spark: SparkSession, paths: str | Iterable[str], with_path: bool
     if not plist:
         raise ValueError("no input paths given")
     raw = spark.read.option("recursiveFileLookup", "true").text(plist)
+    return corpus_lines(raw, with_path)
+
+
+def corpus_lines(raw: DataFrame, with_path: bool = False) -> DataFrame:
+    """``(doc, text)`` from the rows of Spark's text source (batch or streaming)."""
     doc = _decoded_file_name()
     text = F.regexp_replace(F.make_valid_utf8(F.col("value")), "^\ufeff", "")
     cols = [doc.alias("doc"), text.alias("text")]

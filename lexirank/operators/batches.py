@@ -33,7 +33,7 @@ def snapshot_after(spark: SparkSession, path: str, batch_id: int | None = None)
     Each key's latest total at or before the batch; the filter on the
     partition column prunes the later batches' folders.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
     if batch_id is not None:
         stored = stored.filter(F.col("batch_id") <= F.lit(batch_id))
     latest = stored.groupBy("word", "doc").agg(F.max_by("total", "batch_id").alias("cnt"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexirank.operators import batches as bt
 from lexirank.operators import index as ix
@@ -209,4 +210,4 @@ def cumulative_batch_merge(spark: SparkSession, tables_dir: str, output: str | N
     output = output or work_dir(spark, "batch-snapshots")
     totals = bt.running_totals(tb.batch_counts(spark, tables_dir, "batch_id", "word", "doc", "cnt"))
     bt.write_snapshots(totals, output)
-    return spark.read.parquet(output).select("batch_id", "word", "doc", "total")
+    return spark.read.parquet(output).select(F.col("batch_id").cast("long"), "word", "doc", "total")

@@ -89,3 +89,60 @@ def test_sharded_report_keeps_each_word_in_one_shard(spark, folder, tmp_path):
             current[r.file] = r.line
             words_in.setdefault(r.line, set()).add(r.file)
     assert all(len(v) == 1 for v in words_in.values())
+
+
+# A small made-up corpus of three chapters with its exact count file and report.
+GOLDEN_FILES = {
+    "chap01": b"The cat, the HAT.\nA cat's hat-trick!\n",
+    "chap02": b"the the the\n\nA dog; 42 cats\n",
+    "chap10": b"Cat cat THE the",
+}
+GOLDEN_COUNTS = """a-chap01\t1
+a-chap02\t1
+cat-chap01\t2
+cat-chap10\t2
+cats-chap02\t1
+dog-chap02\t1
+hat-chap01\t2
+s-chap01\t1
+the-chap01\t2
+the-chap02\t3
+the-chap10\t2
+trick-chap01\t1
+"""
+GOLDEN_REPORT = """a
+<chap01,\t1>
+<chap02,\t1>
+cat
+<chap01,\t2>
+<chap10,\t2>
+cats
+<chap02,\t1>
+dog
+<chap02,\t1>
+hat
+<chap01,\t2>
+s
+<chap01,\t1>
+the
+<chap02,\t3>
+<chap01,\t2>
+<chap10,\t2>
+trick
+<chap01,\t1>
+"""
+
+
+def _concat_parts(folder):
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
+
+
+def test_golden_counts_and_report(spark, tmp_path):
+    root = str(tmp_path / "golden")
+    for name, data in GOLDEN_FILES.items():
+        _write(root, name, data)
+    out, counts = str(tmp_path / "report"), str(tmp_path / "counts")
+    jobs.build_index(spark, root, out, counts_path=counts)
+    assert _concat_parts(counts) == GOLDEN_COUNTS
+    assert _concat_parts(out) == GOLDEN_REPORT

@@ -103,7 +103,11 @@ def single_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def postings_for_words(
     spark: SparkSession, tables_dir: str, queries: Sequence[str] = tuple(st.DEFAULT_QUERIES)
 ) -> DataFrame:
-    return st.postings_for_words(passage_index(spark, tables_dir), st.query_words(spark, list(queries)))
+    strings = list(queries)
+    words = st.query_words(spark, strings)
+    # Each query string holds at most about half its length in words.
+    bound = sum(len(q) // 2 + 1 for q in strings)
+    return st.postings_for_words(passage_index(spark, tables_dir), words, query_words=bound)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def build_session(app: str = "lexirank", master: str | None = None, **conf: str)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (running totals, current versions, seen events) can
+        # outgrow executor memory; RocksDB keeps it on local disk.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

@@ -40,13 +40,21 @@ def build_session(app: str = "lexirank", master: str | None = None, **conf: str)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, setting a local one only if none is set."""
+    """The session's checkpoint directory.
+
+    Taken from the context, else from ``spark.checkpoint.dir``.  Only a
+    single-machine session (``local`` master) without either gets a fresh
+    local folder; on a cluster a missing setting is an error, since executors
+    cannot share a machine-local folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a file system shared by all executors")
         configured = tempfile.mkdtemp(prefix="lexirank-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

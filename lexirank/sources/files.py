@@ -89,7 +89,11 @@ def read_corpus(spark: SparkSession, paths: str | Iterable[str], with_path: bool
 def corpus_lines(raw: DataFrame, with_path: bool = False) -> DataFrame:
     """``(doc, text)`` from the rows of Spark's text source (batch or streaming)."""
     doc = _decoded_file_name()
-    text = F.regexp_replace(F.make_valid_utf8(F.col("value")), "^\ufeff", "")
+    # A byte-order mark can only open a file, so only lines of a file's first
+    # block (which holds its first line) are stripped of one.
+    valid = F.make_valid_utf8(F.col("value"))
+    first_block = F.col("_metadata.file_block_start") == 0
+    text = F.when(first_block, F.regexp_replace(valid, "^\ufeff", "")).otherwise(valid)
     cols = [doc.alias("doc"), text.alias("text")]
     if with_path:
         cols.append(F.col("_metadata.file_path").alias("path"))

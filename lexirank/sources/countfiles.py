@@ -121,9 +121,8 @@ def _hidden_file() -> Column:
 
 def write_quarantine(spark: SparkSession, paths: list[str], output: str) -> None:
     """Write the malformed lines of count files with their file and line number."""
-    lines = numbered_lines(spark, paths)
-    bad = malformed_lines(parse_counts(lines))
-    bad.select("path", "line_no", "line", "problem").write.mode("errorifexists").parquet(output)
+    lines = numbered_lines(spark, paths, keep=lambda df: malformed_lines(parse_counts(df)).select(*df.columns, "problem"))
+    lines.select("path", "line_no", "line", "problem").write.mode("errorifexists").parquet(output)
 
 
 def check_doc_names(df: DataFrame, doc: str = "doc") -> DataFrame:

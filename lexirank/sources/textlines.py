@@ -10,7 +10,7 @@ id, line count) is aggregated, and joined back on (file, block).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +20,20 @@ def _decoded(col: Column) -> Column:
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
-def numbered_lines(spark: SparkSession, paths: Iterable[str], global_order: bool = False) -> DataFrame:
+def numbered_lines(
+    spark: SparkSession,
+    paths: Iterable[str],
+    global_order: bool = False,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``(path, line_no, line)`` for every line of the text files under ``paths``.
 
     ``line_no`` is 0-based within the file.  Files with hidden base names are
     skipped.  With ``global_order`` a column ``global_line_no`` numbers the lines
-    of all files read in path-name order (the order of part files).
+    of all files read in path-name order (the order of part files).  ``keep``
+    filters the lines (a DataFrame with a ``line`` column, and columns it may
+    add) before they are joined to their block's offset, so only the kept lines
+    take part in that join; block sizes still count every line.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(list(paths))
     name = F.col("_metadata.file_name")
@@ -46,9 +54,11 @@ def numbered_lines(spark: SparkSession, paths: Iterable[str], global_order: bool
         files = files.select("path", F.coalesce(F.sum("file_lines").over(in_name_order), F.lit(0)).alias("file_start"))
         blocks = blocks.join(files, "path")
 
-    numbered = lines.join(blocks, ["path", "block"])
+    kept = keep(lines) if keep else lines
+    extra = [c for c in kept.columns if c not in lines.columns]
+    numbered = kept.join(blocks, ["path", "block"])
     line_no = (F.col("rid") - F.col("first_rid") + F.col("before")).cast("long")
-    cols = [F.col("path"), line_no.alias("line_no"), F.col("line")]
+    cols = [F.col("path"), line_no.alias("line_no"), F.col("line"), *[F.col(c) for c in extra]]
     if global_order:
         cols.append((F.col("file_start") + line_no).cast("long").alias("global_line_no"))
     return numbered.select(*cols)

@@ -10,6 +10,10 @@ exactly-once without deleting anything.
 Readers see the finished attempt of every batch (the first in name order if a
 replay raced with a slow earlier one) with a ``batch_id`` column; the current
 value of a key is its row from the highest batch (see :func:`latest_rows`).
+
+:meth:`BatchLog.compact` folds everything up to the newest batch into a
+snapshot under ``root/_snapshots/upto=<id>``; readers then take the newest
+finished snapshot plus only the batches after it.  Folders are never removed.
 """
 
 from __future__ import annotations
@@ -17,12 +21,14 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+_SNAPSHOT_DIR = re.compile(r"^upto=(\d+)$")
 
 
 class BatchLog:
@@ -72,18 +78,66 @@ class BatchLog:
                     found.append((int(m.group(1)), attempt))
         return sorted(found)
 
+    def _snapshot(self) -> tuple[int, str] | None:
+        """``(last batch covered, folder)`` of the newest finished snapshot."""
+        fs, hpath = self._fs(os.path.join(self.root, "_snapshots"))
+        if not fs.exists(hpath):
+            return None
+        found = []
+        for status in fs.listStatus(hpath):
+            m = _SNAPSHOT_DIR.match(status.getPath().getName())
+            if m:
+                attempt = self._finished_attempt(status.getPath().toString())
+                if attempt:
+                    found.append((int(m.group(1)), attempt))
+        return max(found) if found else None
+
     def read(self) -> DataFrame:
-        """All finished rows with their ``batch_id``."""
-        done = self.batches()
+        """All live rows with their ``batch_id``: the newest snapshot and the batches after it."""
+        snapshot = self._snapshot()
+        covered = snapshot[0] if snapshot else -1
+        done = [(b, path) for b, path in self.batches() if b > covered]
         out_schema = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), False)])
-        if not done:
+        parts = []
+        if snapshot:
+            parts.append(self.spark.read.schema(out_schema).parquet(snapshot[1]))
+        if done:
+            rows = self.spark.read.schema(self.schema).parquet(*[path for _, path in done])
+            batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1).cast("long")
+            parts.append(rows.select(*self.schema.fieldNames(), batch.alias("batch_id")))
+        if not parts:
             return self.spark.createDataFrame([], out_schema)
-        rows = self.spark.read.schema(self.schema).parquet(*[path for _, path in done])
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1).cast("long")
-        return rows.select(*self.schema.fieldNames(), batch.alias("batch_id"))
-
-
-def latest_rows(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's values from the highest batch that wrote the key."""
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+
+    def compact(self, current: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Write a snapshot of ``current(self.read())`` covering every finished batch.
+
+        ``current`` keeps the rows that still matter (for example
+        :func:`latest_rows` with the ``batch_id`` kept) and must return the
+        log's columns plus ``batch_id``.  Returns the last batch covered.
+        """
+        done = self.batches()
+        if not done:
+            return None
+        last = done[-1][0]
+        snapshot = self._snapshot()
+        if snapshot and snapshot[0] >= last:
+            return snapshot[0]
+        columns = [*self.schema.fieldNames(), "batch_id"]
+        target = os.path.join(self.root, "_snapshots", f"upto={last:012d}", f"attempt-{uuid.uuid4().hex}")
+        current(self.read()).select(*columns).write.mode("errorifexists").parquet(target)
+        return last
+
+
+def latest_rows(log: DataFrame, keys: list[str], values: list[str], keep_batch: bool = False) -> DataFrame:
+    """Each key's values from the highest batch that wrote the key.
+
+    With ``keep_batch`` the result also has that ``batch_id`` (the form a
+    snapshot stores).
+    """
+    fields = [*values, "batch_id"] if keep_batch else values
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in fields])

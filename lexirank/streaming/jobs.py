@@ -69,6 +69,12 @@ def current_totals(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(BatchLog(spark, table, TOTALS).read(), ["word", "doc"], ["cnt"])
 
 
+def compact_totals(spark: SparkSession, table: str) -> int | None:
+    """Snapshot a totals table (safe while its query runs; readers switch over once it is written)."""
+    log = BatchLog(spark, table, TOTALS)
+    return log.compact(lambda rows: latest_rows(rows, ["word", "doc"], ["cnt"], keep_batch=True))
+
+
 def merge_count_stream(
     spark: SparkSession, counts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -161,12 +167,21 @@ def revision_index_stream(
     return _start(latest, "revision_index", checkpoint, apply, trigger)
 
 
+def _current_versions(rows: DataFrame) -> DataFrame:
+    """Rows (postings and marker) of each document's newest batch."""
+    newest = rows.filter(F.col("word").isNull()).groupBy("doc").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["doc", "batch_id"], "left_semi")
+
+
 def current_revision_index(spark: SparkSession, table: str) -> DataFrame:
     """The ranked index ``(word, doc, cnt, pos)`` over current document versions."""
-    rows = BatchLog(spark, table, DOC_POSTINGS).read()
-    newest = rows.filter(F.col("word").isNull()).groupBy("doc").agg(F.max("batch_id").alias("batch_id"))
-    postings = rows.filter(F.col("word").isNotNull()).join(newest, ["doc", "batch_id"], "left_semi")
-    return rank_postings(postings.select("word", "doc", "cnt"))
+    rows = _current_versions(BatchLog(spark, table, DOC_POSTINGS).read())
+    return rank_postings(rows.filter(F.col("word").isNotNull()).select("word", "doc", "cnt"))
+
+
+def compact_revision_index(spark: SparkSession, table: str) -> int | None:
+    """Snapshot a revision index table: only each document's newest version is kept."""
+    return BatchLog(spark, table, DOC_POSTINGS).compact(_current_versions)
 
 
 def daily_term_count_stream(
@@ -189,3 +204,8 @@ def daily_term_count_stream(
 
 def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(BatchLog(spark, table, DAILY).read(), ["day", "word"], ["cnt", "events"])
+
+
+def compact_daily_counts(spark: SparkSession, table: str) -> int | None:
+    log = BatchLog(spark, table, DAILY)
+    return log.compact(lambda rows: latest_rows(rows, ["day", "word"], ["cnt", "events"], keep_batch=True))

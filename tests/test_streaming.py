@@ -40,6 +40,7 @@ def test_merge_stream_restarts_without_double_counting(spark, tmp_path):
         spark.createDataFrame([("a", "x", 4), ("b", "omnibus", 5)], "word string, doc string, cnt long")
     )
     run()  # nothing new: a restart must not add anything
+    assert sj.compact_totals(spark, table) is not None
     spark.createDataFrame(second, COUNTS).write.parquet(os.path.join(src, "p1"))
     run()
     got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
@@ -86,9 +87,11 @@ def _stage_feed(spark, root, parts):
 def test_revision_index_depends_only_on_the_set_of_events(spark, tmp_path):
     src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "index"), str(tmp_path / "ckpt")
     parts = [FEED_ROWS[:3], FEED_ROWS[3:6], FEED_ROWS[6:]]
-    for _ in _stage_feed(spark, src, parts):
+    for i, _ in enumerate(_stage_feed(spark, src, parts)):
         stream = spark.readStream.schema(FEED).option("recursiveFileLookup", "true").parquet(src)
         _wait(sj.revision_index_stream(spark, stream, table, ckpt))
+        if i == 1:
+            sj.compact_revision_index(spark, table)
     got = {(r.word, r.doc): (r.cnt, r.pos) for r in sj.current_revision_index(spark, table).collect()}
     assert got == {("kiwi", "d1"): (1, 1), ("pear", "d2"): (2, 1), ("fig", "d2"): (1, 1)}
 

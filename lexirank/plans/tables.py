@@ -26,6 +26,7 @@ from lexirank.sources import tables as tb
 
 
 def _passage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts ``(word, doc, cnt)`` of the passages table."""
     return ix.count_words(tb.passages(spark, tables_dir))
 
 
@@ -52,57 +53,70 @@ def build_index_from_table(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages with their text lower-cased and every character outside a-z made a space."""
     return ix.normalize_text(tb.passages(spark, tables_dir, "passage_id", "doc", "text"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ``(doc, word)`` row per word occurrence in the passages."""
     return ix.tokenize(tb.passages(spark, tables_dir))
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word in each document of the passages (only occurring pairs)."""
     return _passage_counts(spark, tables_dir)
 
 
 def render_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages' index as report rows ``(word, pos, line)``: the word at pos 0, then its postings."""
     return ix.render_index(passage_index(spark, tables_dir))
 
 
 def top_k_postings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each word's ``k`` most frequent documents, for result pages and index pruning."""
     return ix.top_k_postings(_passage_counts(spark, tables_dir), k)
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per word (posting-list length), the input of idf-style weights."""
     return ix.document_frequency(_passage_counts(spark, tables_dir))
 
 
 def collection_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary ranked by total occurrences, for stop-word lists and vocabulary cuts."""
     return ix.collection_frequency(_passage_counts(spark, tables_dir))
 
 
 def doc_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: passages, words, distinct words and passages without words."""
     return st.doc_token_totals(tb.passages(spark, tables_dir))
 
 
 def doc_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Forward index: each document's ``k`` most frequent words."""
     return st.doc_top_words(_passage_counts(spark, tables_dir), k)
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary: documents, non-ASCII documents, tokens, vocabulary, postings, longest list."""
     corpus = tb.passages(spark, tables_dir)
     return st.corpus_stats(corpus, ix.count_words(corpus))
 
 
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words occurring exactly once in the corpus, with their document (typo and noise candidates)."""
     return st.hapax_words(_passage_counts(spark, tables_dir))
 
 
 def single_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words whose posting list has one document, with it and the count."""
     return st.single_document_words(_passage_counts(spark, tables_dir))
 
 
 def postings_for_words(
     spark: SparkSession, tables_dir: str, queries: Sequence[str] = tuple(st.DEFAULT_QUERIES)
 ) -> DataFrame:
+    """Split each query string by the index's word rule and return its words' ranked postings."""
     strings = list(queries)
     words = st.query_words(spark, strings)
     # Each query string holds at most about half its length in words.
@@ -111,18 +125,22 @@ def postings_for_words(
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-pass estimate of the vocabulary size (HyperLogLog) and the exact token count."""
     return st.approx_vocabulary_size(ix.tokenize(tb.passages(spark, tables_dir)))
 
 
 def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, an estimate of its document count in bounded memory per word."""
     return st.approx_document_frequency(ix.tokenize(tb.passages(spark, tables_dir)))
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """Words making up at least ``share`` of all tokens, with estimated counts, in one pass."""
     return st.heavy_hitter_words(ix.tokenize(tb.passages(spark, tables_dir)), share)
 
 
 def posting_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of posting-list length, for sizing and skew planning."""
     return st.posting_length_quantiles(_passage_counts(spark, tables_dir))
 
 
@@ -137,6 +155,7 @@ def rank_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word's postings from ``batch_counts`` as one ordered array."""
     return ix.posting_lists(tb.batch_counts(spark, tables_dir, "word", "doc", "cnt"))
 
 
@@ -146,11 +165,13 @@ def line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positional_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional index of ``chapter_files``: per word, the files and line byte offsets holding it."""
     lines = fl.file_lines(tb.chapter_files(spark, tables_dir, "path", "content"))
     return ix.positional_postings(lines)
 
 
 def validate_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of ``chapter_files`` before indexing: hidden, compressed, undecodable, same-named files."""
     return fl.validate_files(tb.chapter_files(spark, tables_dir, "path", "content"))
 
 
@@ -173,7 +194,9 @@ def write_counts(spark: SparkSession, tables_dir: str, output: str | None = None
     return rp.read_written_lines(spark, output).select("line_no", "line")
 
 
-def write_index(spark: SparkSession, tables_dir: str, output: str | None = None, shards: int | None = None) -> DataFrame:
+def write_index(
+    spark: SparkSession, tables_dir: str, output: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Write the passages' ranked report as text; returns the lines read back."""
     output = output or work_dir(spark, "report")
     rp.require_new_paths(spark, [output])
@@ -182,19 +205,23 @@ def write_index(spark: SparkSession, tables_dir: str, output: str | None = None,
 
 
 def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed columns the revision jobs use."""
     return tb.doc_revisions(spark, tables_dir, "revision_id", "doc", "revision", "action", "event_time", "text")
 
 
 def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current text of every live document in the revision feed."""
     return rv.current_documents(_revisions(spark, tables_dir))
 
 
 def revision_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event of the revision feed: copies, arrival lag, lateness and out-of-order arrival."""
     feed = tb.doc_revisions(spark, tables_dir, "revision_id", "doc", "revision", "action", "event_time", "arrived_at")
     return rv.feed_audit(feed)
 
 
 def index_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose count changes when the revision feed is applied to the passages index."""
     return rv.count_changes(_passage_counts(spark, tables_dir), _revisions(spark, tables_dir))
 
 

@@ -58,10 +58,15 @@ def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, bucket
     and rewritten.
     """
     changed = revised_docs(revisions).withColumn("bucket", bucket_of(F.col("doc"), buckets))
-    touched = changed.select("bucket").distinct()
+    # At most ``buckets`` small integers: a literal filter on them prunes the
+    # scan to the touched bucket folders.
+    touched_ids = sorted(r[0] for r in changed.select("bucket").distinct().collect())
+    if not touched_ids:
+        return
+    touched = spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
     stored = spark.read.parquet(path)
     kept = (
-        stored.join(touched, "bucket", "left_semi")
+        stored.filter(F.col("bucket").isin(touched_ids))
         .filter(F.col("word").isNotNull())
         .join(changed.select("doc"), "doc", "left_anti")
         .select("word", "doc", "cnt", "bucket")

@@ -242,3 +242,12 @@ def cumulative_batch_merge(spark: SparkSession, tables_dir: str, output: str | N
     totals = bt.running_totals(tb.batch_counts(spark, tables_dir, "batch_id", "word", "doc", "cnt"))
     bt.write_snapshots(totals, output)
     return spark.read.parquet(output).select(F.col("batch_id").cast("long"), "word", "doc", "total")
+
+
+def count_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count-file keys whose valid lines give different counts.
+
+    Repeated copies of a line change no distinct count, minimum or maximum, so
+    they need no de-duplicating shuffle.
+    """
+    return cf.key_conflicts(tb.count_lines(spark, tables_dir, "path", "line"))

@@ -149,3 +149,29 @@ def write_counts(counts: DataFrame, output: str) -> None:
     """
     checked = check_doc_names(counts.select("word", "doc", "cnt"))
     checked.orderBy("word", "doc").select(count_line().alias("value")).write.mode("errorifexists").text(output)
+
+
+def key_conflicts(lines: DataFrame) -> DataFrame:
+    """Keys whose valid lines disagree across files: ``(word, doc, files, counts, min_cnt, max_cnt)``.
+
+    ``lines`` is ``(path, line)``.  ``files`` is the number of files holding the
+    key, ``counts`` the number of distinct counts among its lines.  Only keys
+    with more than one distinct count are returned: merging runs would sum
+    them, so these are the keys to check when runs are suspected to overlap.
+    Partial aggregation folds each key inside a task before the shuffle.
+    """
+    valid = parse_counts(lines).filter(F.col("problem").isNull())
+    per_key = valid.groupBy("word", "doc").agg(
+        F.count_distinct("path").alias("files"),
+        F.count_distinct("cnt").alias("counts"),
+        F.min("cnt").alias("min_cnt"),
+        F.max("cnt").alias("max_cnt"),
+    )
+    return per_key.filter(F.col("counts") > 1).select(
+        "word",
+        "doc",
+        F.col("files").cast("long"),
+        F.col("counts").cast("long"),
+        "min_cnt",
+        "max_cnt",
+    )

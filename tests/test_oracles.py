@@ -32,6 +32,7 @@ CASES = [
     (tables.reindex_revised_documents, "revised_index"),
     (tables.cumulative_batch_merge, "running_batch_totals"),
     (tables.validate_count_lines, "count_line_problems"),
+    (tables.count_key_conflicts, "count_key_conflicts"),
 ]
 
 

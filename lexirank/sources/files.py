@@ -205,4 +205,5 @@ def read_binary_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
     """Whole files as ``(path, content)`` rows, folders read recursively."""
     plist = split_paths(paths)
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plist)
-    return raw.select(F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"), "content")
+    # The binary source gives paths as they are (not URL-encoded).
+    return raw.select("path", "content")

@@ -78,9 +78,3 @@ def read_written_lines(spark: SparkSession, output: str) -> DataFrame:
         F.col("global_line_no").alias("line_no"),
         "line",
     )
-
-
-def shard_of_file(file_col: str = "file"):
-    """The partition number in a part-file name such as ``part-00003-<id>.txt``."""
-    return F.regexp_extract(F.col(file_col), "^part-(\\d+)", 1).cast("int")
-

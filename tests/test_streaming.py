@@ -123,3 +123,15 @@ def test_in_place_update_touches_only_revised_buckets_and_reruns_cleanly(spark,
     got = {(r.word, r.doc): r.cnt for r in it.read_counts(spark, table).collect()}
     assert got == {("apple", "other"): 2, ("kiwi", "d1"): 1, ("pear", "d2"): 2, ("fig", "d2"): 1}
     assert spark.read.parquet(table).filter(F.col("word").isNull()).count() >= 1
+
+
+def test_batch_snapshots_give_totals_as_of_a_batch(spark, tmp_path):
+    from lexirank.operators.batches import running_totals, snapshot_after, write_snapshots
+
+    rows = [(1, "a", "x", 2), (1, "a", "x", 1), (2, "a", "x", 4), (2, "b", "y", 1), (3, "b", "y", 5)]
+    out = str(tmp_path / "snaps")
+    write_snapshots(running_totals(spark.createDataFrame(rows, COUNTS)), out)
+    after = {b: {(r.word, r.doc): r.cnt for r in snapshot_after(spark, out, b).collect()} for b in (1, 2, 3)}
+    assert after[1] == {("a", "x"): 3}
+    assert after[2] == {("a", "x"): 7, ("b", "y"): 1}
+    assert after[3] == {("a", "x"): 7, ("b", "y"): 6}

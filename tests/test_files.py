@@ -151,7 +151,7 @@ def test_golden_counts_and_report(spark, tmp_path):
 def test_binary_files_give_line_offsets(spark, folder):
     lines = fl.file_lines(fl.read_binary_files(spark, folder))
     got = {(r.doc, r.byte_offset): r.text for r in lines.collect()}
-    assert got[("chap1", 9)] == "café" and got[("chap1", 16)] == "last"
+    assert got[("chap1", 9)] == "two" and got[("chap1", 13)] == "café" and got[("chap1", 20)] == "last"
     assert got[("my file+1%.txt", 0)] == "hello"
     assert got[("zipped.gz", 8)] == "zip"
     assert not any(doc.startswith(("_", ".")) for doc, _ in got)

@@ -36,14 +36,30 @@ def numbered_lines(
     take part in that join; block sizes still count every line.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    return number_lines(located_lines(raw), global_order=global_order, keep=keep)
+
+
+def located_lines(raw: DataFrame) -> DataFrame:
+    """``(path, block, line)`` from Spark's text source (batch or streaming), hidden files dropped."""
     name = F.col("_metadata.file_name")
-    lines = raw.select(
+    return raw.select(
         _decoded(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("rid"),
-        (name.startswith("_") | name.startswith(".")).alias("hidden"),
-    ).filter(~F.col("hidden"))
+    ).filter(~(name.startswith("_") | name.startswith(".")))
+
+
+def number_lines(
+    located: DataFrame,
+    global_order: bool = False,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Number ``(path, block, line)`` rows read straight from a text scan (see :func:`numbered_lines`).
+
+    The rows must come from the scan itself (one task per block, in file
+    order), which holds for a batch read and for one micro-batch of a stream.
+    """
+    lines = located.withColumn("rid", F.monotonically_increasing_id())
 
     blocks = lines.groupBy("path", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

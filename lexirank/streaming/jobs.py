@@ -22,11 +22,17 @@ from lexirank.functions.text import word_tallies, words
 from lexirank.operators.index import count_words, rank_postings
 from lexirank.sources import countfiles as cf
 from lexirank.sources.files import corpus_lines
+from lexirank.sources.textlines import located_lines, number_lines
 from lexirank.streaming.batchlog import BatchLog, latest_rows
 
 TOTALS = StructType([StructField("word", StringType()), StructField("doc", StringType()), StructField("cnt", LongType())])
 QUARANTINE = StructType(
-    [StructField("path", StringType()), StructField("line", StringType()), StructField("problem", StringType())]
+    [
+        StructField("path", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("problem", StringType()),
+    ]
 )
 DOC_POSTINGS = StructType(
     [
@@ -93,15 +99,12 @@ def count_file_stream(
     """Sum the count files landing under ``folder`` into a totals table.
 
     Two queries over the same files: one keeps the totals, the other appends
-    every malformed line with its file to the ``quarantine`` log.  Each has its
-    own progress under ``checkpoint``.
+    every malformed line with its file and line number to the ``quarantine``
+    log.  Each has its own progress under ``checkpoint``.
     """
     raw = spark.readStream.option("recursiveFileLookup", "true").text(folder)
-    name = F.col("_metadata.file_name")
-    lines = raw.filter(~(name.startswith("_") | name.startswith("."))).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
-    )
-    parsed = cf.parse_counts(lines)
+    located = located_lines(raw)
+    parsed = cf.parse_counts(located)
     totals = _upsert_totals(
         spark,
         parsed.filter(F.col("problem").isNull()).select("word", "doc", "cnt"),
@@ -111,8 +114,16 @@ def count_file_stream(
         "count_files_totals",
     )
     bad_log = BatchLog(spark, quarantine, QUARANTINE)
-    bad = parsed.filter(F.col("problem").isNotNull() & (F.col("problem") != "blank")).select("path", "line", "problem")
-    malformed = _start(bad, "count_files_quarantine", checkpoint + "/quarantine", bad_log.write, trigger, "append")
+
+    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
+        # A file arrives whole in one micro-batch, so its lines are numbered here.
+        def malformed(lines: DataFrame) -> DataFrame:
+            return cf.malformed_lines(cf.parse_counts(lines)).select(*lines.columns, "problem")
+
+        bad = number_lines(batch, keep=malformed)
+        bad_log.write(bad.select("path", "line_no", "line", "problem"), batch_id)
+
+    malformed = _start(located, "count_files_quarantine", checkpoint + "/quarantine", quarantine_batch, trigger, "append")
     return [totals, malformed]
 
 

@@ -135,3 +135,23 @@ def test_batch_snapshots_give_totals_as_of_a_batch(spark, tmp_path):
     assert after[1] == {("a", "x"): 3}
     assert after[2] == {("a", "x"): 7, ("b", "y"): 1}
     assert after[3] == {("a", "x"): 7, ("b", "y"): 6}
+
+
+def test_count_file_stream_sums_runs_and_numbers_bad_lines(spark, tmp_path):
+    src, table = str(tmp_path / "runs"), str(tmp_path / "totals")
+    quarantine, ckpt = str(tmp_path / "bad"), str(tmp_path / "ckpt")
+    # Made-up count files of two earlier runs, with malformed lines among them.
+    runs = {
+        "run1Temp/part-r-00000": "a-x\t2\nbroken\na-y\t1\n\nb-x\tNaN\n",
+        "run2Temp/part-r-00000": "a-x\t3\n  c-z 4\n-q\t1\nd-\t2\n",
+    }
+    for i, (rel, text) in enumerate(runs.items()):
+        path = os.path.join(src, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(text)
+        _wait(sj.count_file_stream(spark, src, table, quarantine, ckpt))
+    got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
+    assert got == {("a", "x"): 5, ("a", "y"): 1, ("c", "z"): 4, ("", "q"): 1}
+    bad = sorted((r.path.rsplit("/", 2)[-2], r.line_no, r.problem) for r in sj.quarantined_lines(spark, quarantine).collect())
+    assert bad == [("run1Temp", 1, "no_hyphen"), ("run1Temp", 4, "bad_count"), ("run2Temp", 3, "empty_doc")]

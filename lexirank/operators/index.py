@@ -140,7 +140,7 @@ def positional_postings(lines: DataFrame) -> DataFrame:
     """Positional index: occurrences of each word per (path, line byte offset).
 
     ``lines`` is ``(path, byte_offset, text)`` as produced by
-    :func:`lexirank.sources.files.file_lines`.
+    :func:`lexirank.sources.files.line_offsets`.
     """
     return (
         lines.select("path", "byte_offset", F.explode(words("text")).alias("word"))

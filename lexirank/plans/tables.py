@@ -161,12 +161,12 @@ def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the files in ``chapter_files`` with their byte offsets."""
-    return fl.file_lines(tb.chapter_files(spark, tables_dir, "path", "content"))
+    return fl.line_offsets(tb.chapter_files(spark, tables_dir, "path", "content"))
 
 
 def positional_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional index of ``chapter_files``: per word, the files and line byte offsets holding it."""
-    lines = fl.file_lines(tb.chapter_files(spark, tables_dir, "path", "content"))
+    lines = fl.line_offsets(tb.chapter_files(spark, tables_dir, "path", "content"))
     return ix.positional_postings(lines)
 
 

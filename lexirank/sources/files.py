@@ -6,7 +6,7 @@ Two ways in:
   one row per line, tagged with the file's base name as the document.  The
   text source already splits on LF, CR and CRLF, gunzips ``.gz`` files and
   splits large files across tasks, so this is the path for indexing.
-* :func:`file_lines` works on whole files held as rows ``(path, content)``
+* :func:`line_offsets` works on whole files held as rows ``(path, content)``
   (a table of files, or Spark's ``binaryFile`` source) and also gives each
   line's byte offset in its file.  A file is one row here, so this is for
   positional indexes and audits rather than bulk indexing.
@@ -132,7 +132,7 @@ def _line_text(raw_line: Column) -> Column:
     return F.make_valid_utf8(F.encode(body, "ISO-8859-1").cast("string"))
 
 
-def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
+def line_offsets(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """Lines of whole files: ``(path, doc, byte_offset, text)``.
 
     LF, CR and CRLF end a line; an empty line between two ends is a row; a

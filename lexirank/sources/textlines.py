@@ -65,9 +65,9 @@ def number_lines(
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     if global_order:
-        files = blocks.groupBy("path").agg(F.sum("n").alias("file_lines"))
+        files = blocks.groupBy("path").agg(F.sum("n").alias("lines_in_file"))
         in_name_order = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-        files = files.select("path", F.coalesce(F.sum("file_lines").over(in_name_order), F.lit(0)).alias("file_start"))
+        files = files.select("path", F.coalesce(F.sum("lines_in_file").over(in_name_order), F.lit(0)).alias("file_start"))
         blocks = blocks.join(files, "path")
 
     kept = keep(lines) if keep else lines

@@ -38,7 +38,7 @@ def folder(tmp_path):
 
 def test_file_lines_offsets(spark):
     files = spark.createDataFrame([("/x/f", bytearray(b"one\r\ntwo\rcaf\xc3\xa9\n\nlast"))], "path string, content binary")
-    got = [(r.byte_offset, r.text) for r in fl.file_lines(files).orderBy("byte_offset").collect()]
+    got = [(r.byte_offset, r.text) for r in fl.line_offsets(files).orderBy("byte_offset").collect()]
     assert got == [(0, "one"), (5, "two"), (9, "café"), (15, ""), (16, "last")]
 
 
@@ -149,7 +149,7 @@ def test_golden_counts_and_report(spark, tmp_path):
 
 
 def test_binary_files_give_line_offsets(spark, folder):
-    lines = fl.file_lines(fl.read_binary_files(spark, folder))
+    lines = fl.line_offsets(fl.read_binary_files(spark, folder))
     got = {(r.doc, r.byte_offset): r.text for r in lines.collect()}
     assert got[("chap1", 9)] == "two" and got[("chap1", 13)] == "café" and got[("chap1", 20)] == "last"
     assert got[("my file+1%.txt", 0)] == "hello"

@@ -55,6 +55,10 @@ class BatchLog:
     def batch_dir(self, batch_id: int) -> str:
         return os.path.join(self.root, f"batch_id={batch_id:012d}")
 
+    def is_written(self, batch_id: int) -> bool:
+        """Whether a finished attempt of this batch exists."""
+        return self._finished_attempt(self.batch_dir(batch_id)) is not None
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows, unless this batch is already written."""
         target = self.batch_dir(batch_id)

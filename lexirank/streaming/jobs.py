@@ -155,27 +155,40 @@ def revision_index_stream(
 ) -> StreamingQuery:
     """Keep the postings of every document's current version from a change feed.
 
-    The state store keeps each document's highest-revision event (repeated and
-    late events cannot lower it).  For every document whose event changed in a
-    micro-batch, the batch writes the postings of its current text together
-    with one marker row (null word) carrying the revision; a delete writes only
-    the marker, which hides the document's older postings.
+    Each micro-batch takes its highest-revision event per document and keeps
+    those newer than the revision the table already holds for the document
+    (repeated and late older events change nothing).  For each kept document
+    it writes the postings of its text with one marker row (null word) carrying
+    the revision; a delete writes only the marker, which hides the older
+    postings.  The table is the only state, so no document text is held in the
+    state store; :func:`compact_revision_index` keeps what a batch reads small.
     """
     log = BatchLog(spark, table, DOC_POSTINGS)
-    latest = revisions.groupBy("doc").agg(
-        F.max_by(F.struct("revision", "action", "text"), "revision").alias("v")
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = batch.select("doc", "v.revision", "v.action", "v.text")
-        live = current.filter(F.col("action") == "upsert")
+        if log.is_written(batch_id):
+            return
+        newest = batch.groupBy("doc").agg(F.max_by(F.struct("revision", "action", "text"), "revision").alias("v"))
+        stored = (
+            log.read()
+            .filter(F.col("word").isNull() & (F.col("batch_id") < batch_id))
+            .groupBy("doc")
+            .agg(F.max("revision").alias("stored_revision"))
+        )
+        newer = (
+            newest.select("doc", "v.revision", "v.action", "v.text")
+            .join(stored, "doc", "left")
+            .filter(F.col("stored_revision").isNull() | (F.col("revision") > F.col("stored_revision")))
+        )
+        live = newer.filter(F.col("action") == "upsert")
         postings = count_words(live.select("doc", "text")).join(live.select("doc", "revision"), "doc")
-        markers = current.select(
+        markers = newer.select(
             "doc", "revision", F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("cnt")
         )
         log.write(postings.unionByName(markers), batch_id)
 
-    return _start(latest, "revision_index", checkpoint, apply, trigger)
+    events = revisions.select("doc", "revision", "action", "text")
+    return _start(events, "revision_index", checkpoint, apply, trigger, "append")
 
 
 def _current_versions(rows: DataFrame) -> DataFrame:

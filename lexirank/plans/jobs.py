@@ -128,7 +128,8 @@ def _commits(spark: SparkSession, store: str) -> list[str]:
     fs, root = _fs(spark, store)
     if not fs.exists(root):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(COMMIT_PREFIX))
+    names = (status.getPath().getName() for status in fs.listStatus(root))
+    return sorted(name for name in names if name.startswith(COMMIT_PREFIX))
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
@@ -136,8 +137,15 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     commits = _commits(spark, store)
     if not commits:
         return None
-    name = spark.read.text(os.path.join(store, commits[-1])).first()
-    return os.path.join(store, name[0].strip()) if name else None
+    # Read through the file system: Spark's file sources skip names starting with "_".
+    fs, marker = _fs(spark, os.path.join(store, commits[-1]))
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(marker), "UTF-8"))
+    try:
+        name = reader.readLine()
+    finally:
+        reader.close()
+    return os.path.join(store, name.strip()) if name else None
 
 
 def _commit(spark: SparkSession, store: str, version: str) -> None:
@@ -160,12 +168,14 @@ def incremental_index_update(
     """Add new text to an index stored as count files, without recounting old text.
 
     ``store`` holds versions of the merged counts (folders of count files) and
-    numbered commit markers naming them.  The stored counts (the current version, or the count
-    files ``initial`` when the store is new) are summed with the counts of
-    ``new_corpus`` and written as a new version; only once that write has
-    finished is a new commit marker added, so a failed run leaves the old version in
-    place and a rerun gives the same result.  Malformed stored lines go to
-    ``quarantine`` (by default a folder in the store named for the new version).  Returns the merged ranked index ``(word, doc, cnt, pos)``.
+    numbered commit markers naming them.  The stored counts (the current
+    version, or the count files ``initial`` when the store is new) are summed
+    with the counts of ``new_corpus`` and written as a new version; only once
+    that write has finished is a new commit marker added, so a failed run
+    leaves the old version in place and a rerun gives the same result.
+    Malformed stored lines go to ``quarantine`` (by default a folder in the
+    store named for the new version).  Returns the merged ranked index
+    ``(word, doc, cnt, pos)``.
     """
     base = current_version(spark, store)
     sources = [base] if base else split_paths(initial or [])

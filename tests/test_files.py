@@ -155,3 +155,17 @@ def test_binary_files_give_line_offsets(spark, folder):
     assert got[("my file+1%.txt", 0)] == "hello"
     assert got[("zipped.gz", 8)] == "zip"
     assert not any(doc.startswith(("_", ".")) for doc, _ in got)
+
+
+def test_incremental_updates_commit_new_versions(spark, tmp_path):
+    initial = str(tmp_path / "initial")
+    _write(initial, "part-r-00000", b"cat-chap1\t2\nbad line\ndog-chap2\t1\n")
+    store = str(tmp_path / "store")
+    new = spark.createDataFrame([("chap1", "Cat dog"), ("chap3", "dog")], "doc string, text string")
+    first = {(r.word, r.doc): (r.cnt, r.pos) for r in jobs.incremental_index_update(spark, store, new, initial=initial).collect()}
+    assert first == {("cat", "chap1"): (3, 1), ("dog", "chap1"): (1, 1), ("dog", "chap2"): (1, 2), ("dog", "chap3"): (1, 3)}
+    v1 = jobs.current_version(spark, store)
+    second = jobs.incremental_index_update(spark, store, new.filter("doc = 'chap3'"))
+    assert {(r.word, r.doc): r.cnt for r in second.collect()}[("dog", "chap3")] == 2
+    v2 = jobs.current_version(spark, store)
+    assert v1 != v2 and os.path.isdir(v1.removeprefix("file:"))

@@ -40,9 +40,16 @@ _LOCAL = "__local_pos"
 
 
 def _range_partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions: as asked, else AQE's initial partition count, else the shuffle partitions.
+
+    Adaptive execution cannot coalesce a range exchange with a fixed count,
+    so the count a job would start from before coalescing is the right size.
+    """
     if partitions:
         return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial) if initial else int(conf.get("spark.sql.shuffle.partitions"))
 
 
 def _range_keys(df: DataFrame, order: Sequence[Column]) -> list[Column]:

@@ -36,7 +36,7 @@ def folder(tmp_path):
     return root
 
 
-def test_file_lines_offsets(spark):
+def test_line_offsets_of_one_file(spark):
     files = spark.createDataFrame([("/x/f", bytearray(b"one\r\ntwo\rcaf\xc3\xa9\n\nlast"))], "path string, content binary")
     got = [(r.byte_offset, r.text) for r in fl.line_offsets(files).orderBy("byte_offset").collect()]
     assert got == [(0, "one"), (5, "two"), (9, "café"), (15, ""), (16, "last")]

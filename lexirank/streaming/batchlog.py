@@ -68,15 +68,19 @@ class BatchLog:
             os.path.join(target, f"attempt-{uuid.uuid4().hex}")
         )
 
-    def batches(self) -> list[tuple[int, str]]:
-        """``(batch_id, folder)`` of every finished batch, in batch order."""
+    def batches(self, after: int = -1) -> list[tuple[int, str]]:
+        """``(batch_id, folder)`` of every finished batch above ``after``, in batch order.
+
+        Batch ids come from the folder names, so only the batches above
+        ``after`` (those a snapshot does not cover) are looked into.
+        """
         fs, hpath = self._fs(self.root)
         if not fs.exists(hpath):
             return []
         found = []
         for status in fs.listStatus(hpath):
             m = _BATCH_DIR.match(status.getPath().getName())
-            if m:
+            if m and int(m.group(1)) > after:
                 attempt = self._finished_attempt(status.getPath().toString())
                 if attempt:
                     found.append((int(m.group(1)), attempt))
@@ -100,7 +104,7 @@ class BatchLog:
         """All live rows with their ``batch_id``: the newest snapshot and the batches after it."""
         snapshot = self._snapshot()
         covered = snapshot[0] if snapshot else -1
-        done = [(b, path) for b, path in self.batches() if b > covered]
+        done = self.batches(after=covered)
         out_schema = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), False)])
         parts = []
         if snapshot:
@@ -123,13 +127,11 @@ class BatchLog:
         :func:`latest_rows` with the ``batch_id`` kept) and must return the
         log's columns plus ``batch_id``.  Returns the last batch covered.
         """
-        done = self.batches()
+        snapshot = self._snapshot()
+        done = self.batches(after=snapshot[0] if snapshot else -1)
         if not done:
-            return None
+            return snapshot[0] if snapshot else None
         last = done[-1][0]
-        snapshot = self._snapshot()
-        if snapshot and snapshot[0] >= last:
-            return snapshot[0]
         columns = [*self.schema.fieldNames(), "batch_id"]
         target = os.path.join(self.root, "_snapshots", f"upto={last:012d}", f"attempt-{uuid.uuid4().hex}")
         current(self.read()).select(*columns).write.mode("errorifexists").parquet(target)

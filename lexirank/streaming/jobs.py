@@ -8,7 +8,9 @@ per micro-batch; each job has a reader that gives the table as it stands.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``; the default processes
 what is available now and stops, as in a scheduled job.  Use e.g.
-``{"processingTime": "1 minute"}`` for a long-running query.
+``{"processingTime": "1 minute"}`` for a long-running query.  With
+``compact_every=n`` a job snapshots its table after every ``n``-th micro-batch,
+so readers never go through more than about ``n`` batch folders.
 """
 
 from __future__ import annotations
@@ -63,11 +65,27 @@ def _start(stream: DataFrame, name: str, checkpoint: str, sink, trigger: dict |
     )
 
 
-def _upsert_totals(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger, name: str):
+def _compacting(sink, compact, every: int | None):
+    """``sink``, followed by ``compact()`` after every ``every``-th micro-batch."""
+    if not every:
+        return sink
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        if (batch_id + 1) % every == 0:
+            compact()
+
+    return run
+
+
+def _upsert_totals(
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger, name: str, compact_every=None
+):
     """Running sums of ``cnt`` per (word, doc) in the state store; changed totals upserted per batch."""
     log = BatchLog(spark, table, TOTALS)
     totals = stream.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
-    return _start(totals, name, checkpoint, log.write, trigger)
+    sink = _compacting(log.write, lambda: compact_totals(spark, table), compact_every)
+    return _start(totals, name, checkpoint, sink, trigger)
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -82,10 +100,16 @@ def compact_totals(spark: SparkSession, table: str) -> int | None:
 
 
 def merge_count_stream(
-    spark: SparkSession, counts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    counts: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Fold a stream of count rows ``(word, doc, cnt)`` into a totals table."""
-    return _upsert_totals(spark, counts.select("word", "doc", "cnt"), table, checkpoint, trigger, "merge_counts")
+    rows = counts.select("word", "doc", "cnt")
+    return _upsert_totals(spark, rows, table, checkpoint, trigger, "merge_counts", compact_every)
 
 
 def count_file_stream(
@@ -95,6 +119,7 @@ def count_file_stream(
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> list[StreamingQuery]:
     """Sum the count files landing under ``folder`` into a totals table.
 
@@ -112,6 +137,7 @@ def count_file_stream(
         checkpoint + "/totals",
         trigger,
         "count_files_totals",
+        compact_every,
     )
     bad_log = BatchLog(spark, quarantine, QUARANTINE)
 
@@ -132,7 +158,13 @@ def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def index_file_stream(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Count every new text file under ``folder`` once, keeping per-(word, file) totals current."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
@@ -142,7 +174,7 @@ def index_file_stream(
     # One row per word occurrence; the streaming sum folds them inside each
     # task before the shuffle, as a batch aggregation does.
     counts = lines.select(F.explode(words("text")).alias("word"), "doc", F.lit(1).cast("long").alias("cnt"))
-    return _upsert_totals(spark, counts, table, checkpoint, trigger, "index_files")
+    return _upsert_totals(spark, counts, table, checkpoint, trigger, "index_files", compact_every)
 
 
 def current_index(spark: SparkSession, table: str) -> DataFrame:
@@ -151,7 +183,12 @@ def current_index(spark: SparkSession, table: str) -> DataFrame:
 
 
 def revision_index_stream(
-    spark: SparkSession, revisions: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    revisions: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the postings of every document's current version from a change feed.
 
@@ -188,7 +225,8 @@ def revision_index_stream(
         log.write(postings.unionByName(markers), batch_id)
 
     events = revisions.select("doc", "revision", "action", "text")
-    return _start(events, "revision_index", checkpoint, apply, trigger, "append")
+    sink = _compacting(apply, lambda: compact_revision_index(spark, table), compact_every)
+    return _start(events, "revision_index", checkpoint, sink, trigger, "append")
 
 
 def _current_versions(rows: DataFrame) -> DataFrame:
@@ -209,7 +247,12 @@ def compact_revision_index(spark: SparkSession, table: str) -> int | None:
 
 
 def daily_term_count_stream(
-    spark: SparkSession, revisions: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    revisions: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Word counts of upserted text per UTC event day, late events in their own day.
 
@@ -223,7 +266,8 @@ def daily_term_count_stream(
     daily = tallies.groupBy("day", "word").agg(
         F.sum("occurrences").cast("long").alias("cnt"), F.sum("holder").cast("long").alias("events")
     )
-    return _start(daily, "daily_term_counts", checkpoint, log.write, trigger)
+    sink = _compacting(log.write, lambda: compact_daily_counts(spark, table), compact_every)
+    return _start(daily, "daily_term_counts", checkpoint, sink, trigger)
 
 
 def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -155,3 +155,21 @@ def test_count_file_stream_sums_runs_and_numbers_bad_lines(spark, tmp_path):
     assert got == {("a", "x"): 5, ("a", "y"): 1, ("c", "z"): 4, ("", "q"): 1}
     bad = sorted((r.path.rsplit("/", 2)[-2], r.line_no, r.problem) for r in sj.quarantined_lines(spark, quarantine).collect())
     assert bad == [("run1Temp", 1, "no_hyphen"), ("run1Temp", 4, "bad_count"), ("run2Temp", 3, "empty_doc")]
+
+
+def test_compacting_every_batch_keeps_the_totals(spark, tmp_path):
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    for i in range(3):
+        spark.createDataFrame([(i, "a", "x", i + 1), (i, f"w{i}", "y", 1)], COUNTS).write.parquet(
+            os.path.join(src, f"p{i}")
+        )
+    stream = (
+        spark.readStream.schema(COUNTS)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", "1")
+        .parquet(src)
+    )
+    _wait(sj.merge_count_stream(spark, stream, table, ckpt, compact_every=1))
+    assert os.path.isdir(os.path.join(table, "_snapshots"))
+    got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
+    assert got == {("a", "x"): 6, ("w0", "y"): 1, ("w1", "y"): 1, ("w2", "y"): 1}

@@ -89,9 +89,11 @@ def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, bucket
         .partitionBy("bucket")
         .parquet(staged)
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite replaces only the bucket folders present in the data.
+    (
+        spark.read.parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )

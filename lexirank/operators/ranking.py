@@ -243,3 +243,33 @@ def min_before_within(
         .withColumn(out_col, F.least(F.col("__local"), inherited))
         .select(*df.columns, out_col)
     )
+
+
+def sum_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = sum of ``value`` over all rows before each row in the global ``order``.
+
+    ``order`` must be total.  Rows are range-partitioned on it; each partition
+    sums its own earlier rows, and a table of partition totals (one row per
+    partition, broadcast) adds everything in earlier partitions.
+    """
+    if not _reuse_enabled(df):
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long"))
+    n = _range_partitions(df, partitions)
+    tagged = df.repartitionByRange(n, *_range_keys(df, order)).withColumn(_PART, F.spark_partition_id())
+    totals = tagged.groupBy(_PART).agg(F.sum(value).alias("__total"))
+    earlier_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, F.coalesce(F.sum("__total").over(earlier_parts), F.lit(0)).alias("__offset"))
+    earlier_rows = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.withColumn("__local", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
+        .join(F.broadcast(offsets), _PART, "left")
+        .withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long"))
+        .select(*df.columns, out_col)
+    )

@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexirank.operators.ranking import sum_before
+
 
 def _decoded(col: Column) -> Column:
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
@@ -66,9 +68,10 @@ def number_lines(
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     if global_order:
         files = blocks.groupBy("path").agg(F.sum("n").alias("lines_in_file"))
-        in_name_order = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-        files = files.select("path", F.coalesce(F.sum("lines_in_file").over(in_name_order), F.lit(0)).alias("file_start"))
-        blocks = blocks.join(files, "path")
+        # Lines of all files before each one in name order, without one task
+        # sorting every file.
+        files = sum_before(files, [F.col("path").asc()], "lines_in_file", "file_start")
+        blocks = blocks.join(files.select("path", "file_start"), "path")
 
     kept = keep(lines) if keep else lines
     extra = [c for c in kept.columns if c not in lines.columns]

@@ -51,3 +51,13 @@ def test_min_before_within_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("m", F.min("v").over(w))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_sum_before_matches_window(spark):
+    from lexirank.operators.ranking import sum_before
+
+    df = spark.createDataFrame([(f"f{i:04d}", (i * 37) % 11) for i in range(700)], "path string, n long")
+    got = sum_before(df, [F.col("path").asc()], "n", "before", partitions=6)
+    w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long"))
+    assert rows_of(got) == rows_of(expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexirank.sources import index_table as it
@@ -96,12 +97,13 @@ def test_revision_index_depends_only_on_the_set_of_events(spark, tmp_path):
     assert got == {("kiwi", "d1"): (1, 1), ("pear", "d2"): (2, 1), ("fig", "d2"): (1, 1)}
 
 
-def test_daily_counts_count_each_event_once_in_its_own_day(spark, tmp_path):
+@pytest.mark.parametrize("window", [None, "30 days"])
+def test_daily_counts_count_each_event_once_in_its_own_day(spark, tmp_path, window):
     src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "daily"), str(tmp_path / "ckpt")
     parts = [FEED_ROWS[:5], FEED_ROWS[5:8], FEED_ROWS[8:]]
     for _ in _stage_feed(spark, src, parts):
         stream = spark.readStream.schema(FEED).option("recursiveFileLookup", "true").parquet(src)
-        _wait(sj.daily_term_count_stream(spark, stream, table, ckpt))
+        _wait(sj.daily_term_count_stream(spark, stream, table, ckpt, redelivery_window=window))
     got = {(str(r.day), r.word): (r.cnt, r.events) for r in sj.current_daily_counts(spark, table).collect()}
     assert got[("2025-03-01", "pear")] == (2, 2)
     assert got[("2025-03-02", "late")] == (2, 1)

@@ -24,7 +24,10 @@ def running_totals(batch_counts: DataFrame) -> DataFrame:
 
 def write_snapshots(totals: DataFrame, path: str) -> None:
     """Store running totals partitioned by batch: batch ``b`` holds the keys it changed."""
-    totals.repartition("batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+    # Range partitioning on (batch, word, doc): a large batch is written by
+    # several tasks, and each task writes into few batch folders.
+    ordered = totals.repartitionByRange("batch_id", "word", "doc")
+    ordered.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
 
 
 def snapshot_after(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:

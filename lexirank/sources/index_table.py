@@ -29,11 +29,16 @@ def bucket_of(doc: F.Column, buckets: int) -> F.Column:
 
 
 def create(counts: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``counts`` as a new bucketed index table; an existing path is an error."""
+    """Write ``counts`` as a new bucketed index table; an existing path is an error.
+
+    Rows are range-partitioned on (bucket, doc), so a bucket is written by
+    several tasks when it is large and each task writes into one or two
+    bucket folders.
+    """
     (
         counts.select("word", "doc", F.col("cnt").cast("long").alias("cnt"))
         .withColumn("bucket", bucket_of(F.col("doc"), buckets))
-        .repartition("bucket")
+        .repartitionByRange("bucket", "doc")
         .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(path)
@@ -53,9 +58,9 @@ def read_ranked(spark: SparkSession, path: str) -> DataFrame:
 def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the postings of every document with an event in ``revisions``.
 
-    ``buckets`` must be the number the table was created with.  A document's new postings are the counts of its current text; a deleted
-    document has none.  Only the buckets holding revised documents are read
-    and rewritten.
+    ``buckets`` must be the number the table was created with.  A document's
+    new postings are the counts of its current text; a deleted document has
+    none.  Only the buckets holding revised documents are read and rewritten.
     """
     changed = revised_docs(revisions).withColumn("bucket", bucket_of(F.col("doc"), buckets))
     # At most ``buckets`` small integers: a literal filter on them prunes the
@@ -84,7 +89,7 @@ def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, bucket
     (
         kept.unionByName(fresh.select("word", "doc", "cnt", "bucket"))
         .unionByName(markers)
-        .repartition("bucket")
+        .repartitionByRange("bucket", "doc")
         .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(staged)

@@ -1,4 +1,4 @@
-"""Row numbering that never puts a whole group into one task.
+"""Row numbering and running aggregates that never put a whole group into one task.
 
 ``row_number() OVER (PARTITION BY g ORDER BY ...)`` makes Spark hash-partition
 on ``g``: every row of one group lands in one task.  For an inverted index the
@@ -21,7 +21,9 @@ it), so both see identical partitions.  When exchange reuse is switched off the
 function falls back to the plain window, which is correct but not skew-proof.
 
 :func:`number_rows` does the same for a single global ordering (a rank over the
-whole vocabulary), using per-partition row counts as offsets.
+whole vocabulary), using per-partition row counts as offsets;
+:func:`sum_before` gives a running sum over a global ordering the same way, and
+:func:`min_before_within` a running minimum within groups.
 """
 
 from __future__ import annotations

@@ -251,3 +251,12 @@ def count_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     they need no de-duplicating shuffle.
     """
     return cf.key_conflicts(tb.count_lines(spark, tables_dir, "path", "line"))
+
+
+def run_key_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run folder of ``count_lines``: keys, total count and keys shared with other runs.
+
+    Copies of a line (equal path and line number) count once.
+    """
+    lines = tb.count_lines(spark, tables_dir, "path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    return cf.run_key_summary(lines.select("path", "line"))

@@ -175,3 +175,27 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
         "min_cnt",
         "max_cnt",
     )
+
+
+def run_of(path: Column) -> Column:
+    """The run a count file belongs to: its folder (the path up to the last ``/``)."""
+    return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+
+
+def run_key_summary(lines: DataFrame) -> DataFrame:
+    """Per run folder: keys counted, their total count, and keys other runs also counted.
+
+    ``lines`` is ``(path, line)``.  Columns: ``run, keys, total, shared_keys``.
+    Each (run, key) is folded before the shuffle, the number of runs per key is
+    counted once per key, and the per-run sums are partial aggregates, so no
+    run or key is gathered whole and no pairs of runs are formed.
+    """
+    valid = parse_counts(lines).filter(F.col("problem").isNull())
+    per_run_key = valid.groupBy(run_of(F.col("path")).alias("run"), "word", "doc").agg(F.sum("cnt").alias("cnt"))
+    runs_per_key = per_run_key.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("runs"))
+    joined = per_run_key.join(runs_per_key, ["word", "doc"])
+    return joined.groupBy("run").agg(
+        F.count(F.lit(1)).cast("long").alias("keys"),
+        F.sum("cnt").cast("long").alias("total"),
+        F.count_if(F.col("runs") > 1).cast("long").alias("shared_keys"),
+    )

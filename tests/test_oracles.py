@@ -33,6 +33,7 @@ CASES = [
     (tables.cumulative_batch_merge, "running_batch_totals"),
     (tables.validate_count_lines, "count_line_problems"),
     (tables.count_key_conflicts, "count_key_conflicts"),
+    (tables.run_key_summary, "run_key_summary"),
 ]
 
 

@@ -61,3 +61,16 @@ def test_sum_before_matches_window(spark):
     w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long"))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_without_exchange_reuse_the_window_fallback_gives_the_same_numbers(spark):
+    df = spark.createDataFrame(_hot_rows(n_hot=300, n_cold=100), "g string, doc string, cnt long")
+    order = [F.col("cnt").desc(), F.col("doc").asc()]
+    balanced = rows_of(rank_within(df, "g", order, "pos", partitions=5))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        fallback = rank_within(df, "g", order, "pos", partitions=5)
+        assert "rangepartitioning" not in fallback._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(fallback) == balanced
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")

@@ -100,11 +100,14 @@ class BatchLog:
                     found.append((int(m.group(1)), attempt))
         return max(found) if found else None
 
-    def read(self) -> DataFrame:
-        """All live rows with their ``batch_id``: the newest snapshot and the batches after it."""
+    def read(self, upto: int | None = None) -> DataFrame:
+        """All live rows with their ``batch_id``: the newest snapshot and the batches after it.
+
+        ``upto`` stops at that batch, so a caller sees exactly the batches it listed.
+        """
         snapshot = self._snapshot()
         covered = snapshot[0] if snapshot else -1
-        done = self.batches(after=covered)
+        done = [(b, path) for b, path in self.batches(after=covered) if upto is None or b <= upto]
         out_schema = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), False)])
         parts = []
         if snapshot:
@@ -134,7 +137,8 @@ class BatchLog:
         last = done[-1][0]
         columns = [*self.schema.fieldNames(), "batch_id"]
         target = os.path.join(self.root, "_snapshots", f"upto={last:012d}", f"attempt-{uuid.uuid4().hex}")
-        current(self.read()).select(*columns).write.mode("errorifexists").parquet(target)
+        # Exactly the batches up to ``last``: one finishing meanwhile stays outside the snapshot.
+        current(self.read(upto=last)).select(*columns).write.mode("errorifexists").parquet(target)
         return last
 
 

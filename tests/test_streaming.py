@@ -175,3 +175,13 @@ def test_compacting_every_batch_keeps_the_totals(spark, tmp_path):
     assert os.path.isdir(os.path.join(table, "_snapshots"))
     got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
     assert got == {("a", "x"): 6, ("w0", "y"): 1, ("w1", "y"): 1, ("w2", "y"): 1}
+
+
+def test_compaction_covers_exactly_the_batches_it_names(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), sj.TOTALS)
+    for b in range(3):
+        log.write(spark.createDataFrame([("a", "x", b + 1)], "word string, doc string, cnt long"), b)
+    rows = log.read(upto=1).collect()
+    assert sorted(r.batch_id for r in rows) == [0, 1]
+    assert sj.compact_totals(spark, str(tmp_path / "log")) == 2
+    assert {(r.word, r.cnt) for r in sj.current_totals(spark, str(tmp_path / "log")).collect()} == {("a", 3)}

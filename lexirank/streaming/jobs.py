@@ -120,37 +120,48 @@ def count_file_stream(
     checkpoint: str,
     trigger: dict | None = None,
     compact_every: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Sum the count files landing under ``folder`` into a totals table.
 
-    Two queries over the same files: one keeps the totals, the other appends
-    every malformed line with its file and line number to the ``quarantine``
-    log.  Each has its own progress under ``checkpoint``.
+    One query reads each file once.  Every micro-batch writes the sums of its
+    own valid lines per (word, doc) to ``table`` and its malformed lines, with
+    their file and line number, to ``quarantine``; no operator state is kept.
+    Read the totals with :func:`summed_totals`.
     """
-    raw = spark.readStream.option("recursiveFileLookup", "true").text(folder)
-    located = located_lines(raw)
-    parsed = cf.parse_counts(located)
-    totals = _upsert_totals(
-        spark,
-        parsed.filter(F.col("problem").isNull()).select("word", "doc", "cnt"),
-        table,
-        checkpoint + "/totals",
-        trigger,
-        "count_files_totals",
-        compact_every,
-    )
+    totals_log = BatchLog(spark, table, TOTALS)
     bad_log = BatchLog(spark, quarantine, QUARANTINE)
+    located = located_lines(spark.readStream.option("recursiveFileLookup", "true").text(folder))
 
-    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
-        # A file arrives whole in one micro-batch, so its lines are numbered here.
-        def malformed(lines: DataFrame) -> DataFrame:
-            return cf.malformed_lines(cf.parse_counts(lines)).select(*lines.columns, "problem")
+    def malformed(lines: DataFrame) -> DataFrame:
+        return cf.malformed_lines(cf.parse_counts(lines)).select(*lines.columns, "problem")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # A file arrives whole in one micro-batch, so its lines are numbered here.
         bad = number_lines(batch, keep=malformed)
         bad_log.write(bad.select("path", "line_no", "line", "problem"), batch_id)
+        valid = cf.parse_counts(batch).filter(F.col("problem").isNull())
+        sums = valid.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
+        totals_log.write(sums, batch_id)
+
+    sink = _compacting(apply, lambda: compact_summed_totals(spark, table), compact_every)
+    return _start(located, "count_files", checkpoint, sink, trigger, "append")
+
+
+def summed_totals(spark: SparkSession, table: str) -> DataFrame:
+    """``(word, doc, cnt)`` of a table of per-batch sums: every batch's sums added up."""
+    rows = BatchLog(spark, table, TOTALS).read()
+    return rows.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+def compact_summed_totals(spark: SparkSession, table: str) -> int | None:
+    """Snapshot a table of per-batch sums as one summed row per key."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word", "doc").agg(
+            F.sum("cnt").cast("long").alias("cnt"), F.max("batch_id").alias("batch_id")
+        )
 
-    malformed = _start(located, "count_files_quarantine", checkpoint + "/quarantine", quarantine_batch, trigger, "append")
-    return [totals, malformed]
+    return BatchLog(spark, table, TOTALS).compact(fold)
 
 
 def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -153,8 +153,10 @@ def test_count_file_stream_sums_runs_and_numbers_bad_lines(spark, tmp_path):
         with open(path, "w") as f:
             f.write(text)
         _wait(sj.count_file_stream(spark, src, table, quarantine, ckpt))
-    got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
+    got = {(r.word, r.doc): r.cnt for r in sj.summed_totals(spark, table).collect()}
     assert got == {("a", "x"): 5, ("a", "y"): 1, ("c", "z"): 4, ("", "q"): 1}
+    sj.compact_summed_totals(spark, table)
+    assert {(r.word, r.doc): r.cnt for r in sj.summed_totals(spark, table).collect()} == got
     bad = sorted((r.path.rsplit("/", 2)[-2], r.line_no, r.problem) for r in sj.quarantined_lines(spark, quarantine).collect())
     assert bad == [("run1Temp", 1, "no_hyphen"), ("run1Temp", 4, "bad_count"), ("run2Temp", 3, "empty_doc")]
 

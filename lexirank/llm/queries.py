@@ -2,12 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexirank.llm.near_duplicates import near_duplicate_groups
+from lexirank.llm.secret_scan import find_secrets
+from lexirank.llm.templates import contaminated_documents
+from lexirank.llm.url_rules import judge_urls
 from lexirank.sources.tables import read_table
 
+#: Hosts and paths that a crawl skips or takes.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('net', '/', 'block'),
+        ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counts(spans: Column, kinds: Sequence[str]) -> list[Column]:
+    return [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents", "doc_id", "text"), shingle=3, max_bits=2)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the common kinds, and all spans."""
+    found, _ = find_secrets(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    common = ("assign", "access", "hex")
+    base = F.filter("spans", lambda s: s["kind"].isin(*common))
+    return found.select(
+        F.col("path").alias("doc_id"),
+        *_counts(F.col("spans"), common),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule and verdict for every page's URL."""
+    return judge_urls(read_table(spark, tables_dir, "pages", "page_id", "url"), spark.sql(URL_RULES), default="allow")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, verbatim or with exchanged values."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    return contaminated_documents(docs, read_table(spark, tables_dir, "benchmark", "item_id", "text"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexirank.llm.language import fit_languages, identify_languages
+from lexirank.llm.likelihood import score_texts
 from lexirank.llm.near_duplicates import near_duplicate_groups
 from lexirank.llm.secret_scan import find_secrets
 from lexirank.llm.templates import contaminated_documents
@@ -24,6 +27,16 @@ URL_RULES = """
 """
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the public tokenizers in ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(folds: int) -> Column:
+    """A fixed number below ``folds`` for each document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -60,3 +73,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, verbatim or with exchanged values."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     return contaminated_documents(docs, read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from labels of two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", _fold(3) == 1)
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    languages = fit_languages(docs.where("not held_out").select("lang", "text"), vocabulary)
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), languages, vocabulary)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text").withColumn("learned", _fold(10) != 0)
+    return score_texts(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

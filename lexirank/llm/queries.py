@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexirank.llm.language import fit_languages, identify_languages
 from lexirank.llm.likelihood import score_texts
 from lexirank.llm.near_duplicates import near_duplicate_groups
+from lexirank.llm.packing import pack_sequences
 from lexirank.llm.secret_scan import find_secrets
 from lexirank.llm.templates import contaminated_documents
 from lexirank.llm.url_rules import judge_urls
@@ -90,3 +91,11 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs, tokenizer_file("piece_bpe_32k.model")).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens, with a checksum of their ids."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    return pack_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexirank.llm.language import fit_languages, identify_languages
 from lexirank.llm.likelihood import score_texts
 from lexirank.llm.near_duplicates import near_duplicate_groups
+from lexirank.llm.neighbours import nearest
 from lexirank.llm.packing import pack_sequences
 from lexirank.llm.secret_scan import find_secrets
 from lexirank.llm.templates import contaminated_documents
@@ -99,3 +100,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

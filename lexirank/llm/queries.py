@@ -13,6 +13,7 @@ from lexirank.llm.likelihood import score_texts
 from lexirank.llm.near_duplicates import near_duplicate_groups
 from lexirank.llm.neighbours import nearest
 from lexirank.llm.packing import pack_sequences
+from lexirank.llm.personal_data import KINDS, find_personal_data, fit_on_patterns
 from lexirank.llm.secret_scan import find_secrets
 from lexirank.llm.templates import contaminated_documents
 from lexirank.llm.url_rules import judge_urls
@@ -45,7 +46,8 @@ def _listed(spans: Column) -> Column:
 
 
 def _counts(spans: Column, kinds: Sequence[str]) -> list[Column]:
-    return [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    found = F.transform(spans, lambda s: s["kind"])
+    return [(F.size(found) - F.size(F.array_remove(found, k))).cast("long").alias(f"n_{k}") for k in kinds]
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +108,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of pattern finds, and all spans."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = find_personal_data(docs, fit_on_patterns(docs)).select("doc_id", "personal")
+    base = F.filter("personal", lambda s: s["by_pattern"])
+    return found.select(
+        "doc_id",
+        *_counts(base, KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("personal")).alias("spans"),
+    )

@@ -136,8 +136,8 @@ def _gathered(run: Run, weights: np.ndarray) -> tuple[np.ndarray, float]:
     return np.exp(before[ends[:, 0], None] + scores + after[ends[:, 1], None] - before[n]), before[n]
 
 
-def decode(run: Run, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best labelling: ``(kind, start, end)`` of its spans."""
+def decode(run: Run, weights: np.ndarray, text: str) -> list[tuple[int, int, int]]:
+    """The best labelling: ``(kind, start, end)`` of its spans, with a plus sign before them."""
     scores = run.features @ weights
     best: list[tuple[float, int, int]] = [(0.0, -1, 0)]
     ending: dict[int, list[int]] = {}
@@ -156,7 +156,7 @@ def decode(run: Run, weights: np.ndarray) -> list[tuple[int, int, int]]:
             j = i
         else:
             j -= 1
-    return found
+    return [(kind, start - (start > 0 and text[start - 1] == "+"), end) for kind, start, end in found]
 
 
 def fit(runs: list[tuple[Run, dict[tuple[int, int], int]]], steps: int = 150, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
@@ -230,7 +230,7 @@ def personal_spans(text: str | None, weights: np.ndarray | None) -> list[Span]:
         added = []
         for start, end in _free_runs(text, found):
             if end - start >= 8:
-                added += [(*span, False) for span in decode(Run(text, start, end), weights)]
+                added += [(*span, False) for span in decode(Run(text, start, end), weights, text)]
         found = sorted(found + added)
     return found
 

@@ -93,7 +93,7 @@ def test_probabilities_and_best_labelling_match_listing_all():
     found, total = _gathered(run, weights)
     assert np.allclose(found, expected) and np.isclose(total, np.log(np.exp(weight).sum()))
     best = {(k + 1, run.groups[run.spans[s][0]][0], run.groups[run.spans[s][1] - 1][1]) for s, k in labellings[weight.argmax()]}
-    assert set(decode(run, weights)) == best
+    assert set(decode(run, weights, text)) == best
 
 
 def test_the_model_adds_other_spellings_and_leaves_other_numbers(spark):

@@ -26,8 +26,8 @@ from lexirank.llm.lattice import Lattice, fit, prior, read_vocabulary
 from lexirank.llm.storage import stored
 from lexirank.llm.words import word_lists
 
-#: Words that every task holds in memory.
-FREQUENT_WORDS = 200_000
+#: Most words that every task holds in memory.
+FREQUENT_WORDS = 100_000
 #: Distinct words that a task counts before it passes them on.
 _COUNTED_TOGETHER = 400_000
 
@@ -50,6 +50,18 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield passed(counts)
 
 
+def _frequent_from(table: DataFrame) -> int:
+    """The smallest count, in steps of an eighth of a doubling, that at most ``FREQUENT_WORDS`` words reach."""
+    step = F.floor(F.log2("n") * 8).alias("step")
+    least, words = 1 << 62, 0
+    for row in table.where("n > 0").groupBy(step).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
+        words += row["words"]
+        if words > FREQUENT_WORDS:
+            break
+        least = row["least"]
+    return least
+
+
 def score_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", learned: str = "learned") -> DataFrame:
     """Scores of every row of ``docs``, learning from those whose ``learned`` is true.
 
@@ -88,8 +100,9 @@ def score_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     table = counts.mapInArrow(word_scores, "word binary, n long, score double")
     base = F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (kinds + 1)))
     table = stored(table.select("word", "score", base.alias("base"), (F.col("n") > 0).cast("long").alias("known"), "n"), "word-scores")
-    top = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "known", "base", "score").toPandas()
-    frequent = spark.sparkContext.broadcast(([bytes(w) for w in top["word"]], top[["known", "base", "score"]].to_numpy(float)))
+    top = table.where(F.col("n") >= _frequent_from(table)).select("word", "known", "base", "score").toArrow()
+    values = np.column_stack([top[c].to_numpy().astype(float) for c in ("known", "base", "score")])
+    frequent = spark.sparkContext.broadcast((top["word"].to_pylist(), values))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with each document's sums over frequent words, and a row for each of its other words."""

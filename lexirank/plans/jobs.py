@@ -132,30 +132,43 @@ def _commits(spark: SparkSession, store: str) -> list[str]:
     return sorted(name for name in names if name.startswith(COMMIT_PREFIX))
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    """The folder of the newest committed version of a count-file store, if any."""
-    commits = _commits(spark, store)
-    if not commits:
-        return None
+def _marker_fields(spark: SparkSession, store: str, marker: str) -> list[str]:
+    """The version a commit marker names and the update that made it; empty for an unfinished marker."""
     # Read through the file system: Spark's file sources skip names starting with "_".
-    fs, marker = _fs(spark, os.path.join(store, commits[-1]))
+    fs, path = _fs(spark, os.path.join(store, marker))
     jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(marker), "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
     try:
-        name = reader.readLine()
+        return (reader.readLine() or "").split()
     finally:
         reader.close()
-    return os.path.join(store, name.strip()) if name else None
 
 
-def _commit(spark: SparkSession, store: str, version: str) -> None:
-    """Commit ``version`` by creating the next numbered marker; nothing is overwritten."""
+def current_version(spark: SparkSession, store: str) -> str | None:
+    """The folder of the newest committed version of a count-file store, if any."""
+    for marker in reversed(_commits(spark, store)):
+        if fields := _marker_fields(spark, store, marker):
+            return os.path.join(store, fields[0])
+    return None
+
+
+def _commit(spark: SparkSession, store: str, version: str, update_id: str, base: str | None) -> None:
+    """Commit ``version``, made from ``base``, by adding the next numbered marker.
+
+    The marker is written under another name and renamed, so it is never seen
+    half-written.  If another update was committed since ``base`` was read, this
+    one fails instead of undoing it.
+    """
+    fs, pending = _fs(spark, os.path.join(store, f"_pending-{uuid.uuid4().hex}"))
+    out = fs.create(pending, False)
+    out.write(bytearray(f"{version} {update_id}".encode()))
+    out.close()
     commits = _commits(spark, store)
     seq = int(commits[-1][len(COMMIT_PREFIX):]) + 1 if commits else 1
-    fs, marker = _fs(spark, os.path.join(store, f"{COMMIT_PREFIX}{seq:08d}"))
-    out = fs.create(marker, False)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
+    _, marker = _fs(spark, os.path.join(store, f"{COMMIT_PREFIX}{seq:08d}"))
+    if current_version(spark, store) != base or fs.exists(marker) or not fs.rename(pending, marker):
+        fs.delete(pending, False)
+        raise RuntimeError("another update was committed meanwhile; run this one again")
 
 
 def incremental_index_update(
@@ -164,6 +177,7 @@ def incremental_index_update(
     new_corpus: DataFrame,
     initial: str | Iterable[str] | None = None,
     quarantine: str | None = None,
+    update_id: str | None = None,
 ) -> DataFrame:
     """Add new text to an index stored as count files, without recounting old text.
 
@@ -173,11 +187,16 @@ def incremental_index_update(
     with the counts of ``new_corpus`` and written as a new version; only once
     that write has finished is a new commit marker added, so a failed run
     leaves the old version in place and a rerun gives the same result.
+    ``update_id`` (a name without spaces) marks the update: if the store already
+    holds it, as when a job is run again after its commit, nothing is added.
     Malformed stored lines go to ``quarantine`` (by default a folder in the
     store named for the new version).  Returns the merged ranked index
     ``(word, doc, cnt, pos)``.
     """
+    update_id = update_id or uuid.uuid4().hex
     base = current_version(spark, store)
+    if any(update_id in _marker_fields(spark, store, m)[1:] for m in _commits(spark, store)):
+        return ix.rank_postings(read_back_counts(spark, base).select("word", "doc", "cnt"))
     sources = [base] if base else split_paths(initial or [])
     if not sources:
         raise ValueError("the store has no current version and no initial count files were given")
@@ -188,5 +207,5 @@ def incremental_index_update(
     merged = ix.merge_counts(stored, ix.count_words(new_corpus))
     target = os.path.join(store, version)
     cf.write_counts(merged, target)
-    _commit(spark, store, version)
+    _commit(spark, store, version, update_id, base)
     return ix.rank_postings(read_back_counts(spark, target).select("word", "doc", "cnt"))

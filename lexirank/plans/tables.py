@@ -30,6 +30,11 @@ def _passage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.count_words(tb.passages(spark, tables_dir))
 
 
+def _single_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word occurrence as a count of one, for totals that need no count per document."""
+    return ix.tokenize(tb.passages(spark, tables_dir)).withColumn("cnt", F.lit(1))
+
+
 def passage_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked postings ``(word, doc, cnt, pos)`` of the passages table (lazy)."""
     return ix.rank_postings(_passage_counts(spark, tables_dir))
@@ -84,7 +89,7 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary ranked by total occurrences, for stop-word lists and vocabulary cuts."""
-    return ix.collection_frequency(_passage_counts(spark, tables_dir))
+    return ix.collection_frequency(_single_words(spark, tables_dir))
 
 
 def doc_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words occurring exactly once in the corpus, with their document (typo and noise candidates)."""
-    return st.hapax_words(_passage_counts(spark, tables_dir))
+    return st.hapax_words(_single_words(spark, tables_dir))
 
 
 def single_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +126,12 @@ def postings_for_words(
     words = st.query_words(spark, strings)
     # Each query string holds at most about half its length in words.
     bound = sum(len(q) // 2 + 1 for q in strings)
-    return st.postings_for_words(passage_index(spark, tables_dir), words, query_words=bound)
+    # Only the query words are counted and ranked: the filter runs below the first count.
+    wanted = words.select("word").distinct()
+    if bound <= st.BROADCAST_QUERY_WORDS:
+        wanted = F.broadcast(wanted)
+    tokens = ix.tokenize(tb.passages(spark, tables_dir)).join(wanted, "word", "left_semi")
+    return st.postings_for_words(ix.rank_postings(ix.term_counts(tokens)), words, query_words=bound)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ never read as text.
 from __future__ import annotations
 
 import gzip
+import zlib
 from collections.abc import Iterable
 
 import pandas as pd
@@ -76,7 +77,7 @@ def read_corpus(spark: SparkSession, paths: str | Iterable[str], with_path: bool
     ``paths`` is a comma-separated list (or an iterable) of files, folders or
     globs.  Folders are read recursively, ``key=value`` folder names included
     (no partition columns are inferred).  Invalid UTF-8 becomes U+FFFD and a
-    byte-order mark at the start of a line is dropped.  Files with the same base
+    byte-order mark at the start of a file is dropped.  Files with the same base
     name in different folders are one document.
     """
     plist = split_paths(paths)
@@ -89,11 +90,8 @@ def read_corpus(spark: SparkSession, paths: str | Iterable[str], with_path: bool
 def corpus_lines(raw: DataFrame, with_path: bool = False) -> DataFrame:
     """``(doc, text)`` from the rows of Spark's text source (batch or streaming)."""
     doc = _decoded_file_name()
-    # A byte-order mark can only open a file, so only lines of a file's first
-    # block (which holds its first line) are stripped of one.
-    valid = F.make_valid_utf8(F.col("value"))
-    first_block = F.col("_metadata.file_block_start") == 0
-    text = F.when(first_block, F.regexp_replace(valid, "^\ufeff", "")).otherwise(valid)
+    # The text source drops a byte-order mark at the start of a file itself.
+    text = F.make_valid_utf8(F.col("value"))
     cols = [doc.alias("doc"), text.alias("text")]
     if with_path:
         cols.append(F.col("_metadata.file_path").alias("path"))
@@ -106,6 +104,19 @@ def gunzip(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else gzip.decompress(b))
 
 
+@F.pandas_udf(BinaryType())
+def gunzip_if_whole(content: pd.Series) -> pd.Series:
+    """Like :func:`gunzip`, with null for damaged data."""
+
+    def unpacked(data: bytes | None) -> bytes | None:
+        try:
+            return None if data is None else gzip.decompress(data)
+        except (OSError, EOFError, zlib.error):
+            return None
+
+    return content.map(unpacked)
+
+
 def visible_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """``(path, doc, data)`` for files whose base name is not hidden; ``.gz`` data gunzipped.
 
@@ -161,7 +172,8 @@ def validate_files(files: DataFrame, path: str = "path", content: str = "content
     Columns: path, doc (base name), hidden, compressed (``.gz`` and not hidden),
     bytes (after decompression), lines (0 for hidden files), invalid_utf8 (the
     decompressed bytes are not valid UTF-8) and shared_name (another visible
-    file has the same base name).
+    file has the same base name).  A ``.gz`` file that cannot be decompressed has
+    null bytes and lines, and counts as invalid.
     """
     named = files.select(F.col(path).alias("path"), F.col(content).alias("raw")).withColumn(
         "doc", base_name("path")
@@ -171,7 +183,7 @@ def validate_files(files: DataFrame, path: str = "path", content: str = "content
         "compressed", ~F.col("hidden") & F.col("doc").endswith(".gz")
     )
     plain = named.filter(~F.col("compressed")).withColumn("data", F.col("raw"))
-    packed = named.filter(F.col("compressed")).withColumn("data", gunzip("raw"))
+    packed = named.filter(F.col("compressed")).withColumn("data", gunzip_if_whole("raw"))
     data = plain.unionByName(packed).drop("raw")
 
     chars = _bytes_as_chars(F.col("data"))
@@ -185,7 +197,7 @@ def validate_files(files: DataFrame, path: str = "path", content: str = "content
         "compressed",
         F.octet_length("data").cast("long").alias("bytes"),
         F.when(F.col("hidden"), F.lit(0)).otherwise(lines).cast("long").alias("lines"),
-        (~F.is_valid_utf8(F.col("data").cast("string"))).alias("invalid_utf8"),
+        F.coalesce(~F.is_valid_utf8(F.col("data").cast("string")), F.lit(True)).alias("invalid_utf8"),
     )
     # Visible files per base name: a partial aggregate, joined back on the name.
     names = audited.filter(~F.col("hidden")).groupBy("doc").agg(F.count(F.lit(1)).alias("same_name"))

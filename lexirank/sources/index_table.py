@@ -37,6 +37,7 @@ def create(counts: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None
     """
     (
         counts.select("word", "doc", F.col("cnt").cast("long").alias("cnt"))
+        .withColumn("buckets", F.lit(buckets))
         .withColumn("bucket", bucket_of(F.col("doc"), buckets))
         .repartitionByRange("bucket", "doc")
         .write.mode("errorifexists")
@@ -45,6 +46,12 @@ def create(counts: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None
     )
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets a table was created with, which every row carries."""
+    row = spark.read.parquet(path).select("buckets").first()
+    return row[0] if row else DEFAULT_BUCKETS
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(word, doc, cnt)`` of a stored index, marker rows dropped."""
     return spark.read.parquet(path).filter(F.col("word").isNotNull()).select("word", "doc", "cnt")
@@ -55,13 +62,14 @@ def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     return rank_postings(read_counts(spark, path))
 
 
-def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
     """Replace the postings of every document with an event in ``revisions``.
 
-    ``buckets`` must be the number the table was created with.  A document's
-    new postings are the counts of its current text; a deleted document has
-    none.  Only the buckets holding revised documents are read and rewritten.
+    A document's new postings are the counts of its current text; a deleted
+    document has none.  Only the buckets holding revised documents are read and
+    rewritten.
     """
+    buckets = bucket_count(spark, path)
     changed = revised_docs(revisions).withColumn("bucket", bucket_of(F.col("doc"), buckets))
     # At most ``buckets`` small integers: a literal filter on them prunes the
     # scan to the touched bucket folders.
@@ -89,6 +97,7 @@ def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame, bucket
     (
         kept.unionByName(fresh.select("word", "doc", "cnt", "bucket"))
         .unionByName(markers)
+        .withColumn("buckets", F.lit(buckets))
         .repartitionByRange("bucket", "doc")
         .write.mode("errorifexists")
         .partitionBy("bucket")

@@ -17,17 +17,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+#: Session setting: deal scanned documents over this many partitions.  Unset, the scan's own splits are used.
+INPUT_PARTITIONS = "spark.lexirank.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan stored in fewer splits than the cluster has cores.
+    """Deal the rows of a scan over as many partitions as :data:`INPUT_PARTITIONS` asks for.
 
-    A large table already arrives in many splits and is returned unchanged;
-    a small one kept in a single row group would otherwise be tokenized by a
-    single task.  Rows are dealt round-robin, so a hot document is spread too.
+    Worth its shuffle of all text only for a small table in a single row group,
+    which one task would otherwise tokenize.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:

@@ -264,25 +264,17 @@ def daily_term_count_stream(
     checkpoint: str,
     trigger: dict | None = None,
     compact_every: int | None = None,
-    redelivery_window: str | None = None,
 ) -> StreamingQuery:
     """Word counts of upserted text per UTC event day, late events in their own day.
 
-    Repeated deliveries are dropped by ``revision_id``.  By default every id
-    seen stays in the state store, since a copy may arrive any time later;
-    ``redelivery_window`` (e.g. ``"30 days"``, measured on ``arrived_at``)
-    forgets an id once no copy can still arrive, which bounds that state.
+    Repeated deliveries are dropped by ``revision_id``.  Every id seen stays in
+    the state store, since a copy may arrive any time later.
     However late an event itself is, it still counts in its own day.  Each
     event's words are counted inside its row, so ``events`` is the number of
     events holding the word.
     """
     log = BatchLog(spark, table, DAILY)
-    if redelivery_window:
-        unique = revisions.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(
-            ["revision_id"]
-        )
-    else:
-        unique = revisions.dropDuplicates(["revision_id"])
+    unique = revisions.dropDuplicates(["revision_id"])
     events = unique.filter(F.col("action") == "upsert")
     tallies = events.select(F.to_date(F.col("event_time")).alias("day"), F.inline(word_tallies("text")))
     daily = tallies.groupBy("day", "word").agg(

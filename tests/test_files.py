@@ -169,3 +169,31 @@ def test_incremental_updates_commit_new_versions(spark, tmp_path):
     assert {(r.word, r.doc): r.cnt for r in second.collect()}[("dog", "chap3")] == 2
     v2 = jobs.current_version(spark, store)
     assert v1 != v2 and os.path.isdir(v1.removeprefix("file:"))
+
+
+def test_a_repeated_update_changes_nothing_and_unfinished_or_competing_ones_are_safe(spark, tmp_path):
+    initial, store = str(tmp_path / "initial"), str(tmp_path / "store")
+    _write(initial, "part-r-00000", b"cat-chap1\t2\n")
+    new = spark.createDataFrame([("chap1", "cat")], "doc string, text string")
+    for _ in range(2):
+        got = jobs.incremental_index_update(spark, store, new, initial=initial, update_id="monday").collect()
+        assert [(r.word, r.cnt) for r in got] == [("cat", 3)]
+    base = jobs.current_version(spark, store)
+    _write(store, f"{jobs.COMMIT_PREFIX}00000007", b"")
+    assert jobs.current_version(spark, store) == base
+    with pytest.raises(RuntimeError, match="another update"):
+        jobs._commit(spark, store, "v-late", "tuesday", base=None)
+    assert jobs.current_version(spark, store) == base
+    assert not [name for name in os.listdir(store) if name.startswith("_pending")]
+
+
+def test_only_a_byte_order_mark_at_the_file_start_is_dropped(spark, tmp_path):
+    _write(str(tmp_path), "marked.txt", b"\xef\xbb\xbffirst\n\xef\xbb\xbfsecond\n")
+    assert sorted(r.text for r in fl.read_corpus(spark, str(tmp_path)).collect()) == ["first", "﻿second"]
+
+
+def test_the_audit_reports_a_damaged_gzip_file(spark):
+    whole = gzip.compress(b"one\ntwo\n")
+    rows = [("/in/cut.gz", whole[:-9]), ("/in/whole.gz", whole), ("/in/no.gz", b"plain text")]
+    got = {r.doc: (r.bytes, r.lines, r.invalid_utf8) for r in fl.validate_files(spark.createDataFrame(rows, "path string, content binary")).collect()}
+    assert got == {"cut.gz": (None, None, True), "whole.gz": (8, 2, False), "no.gz": (None, None, True)}

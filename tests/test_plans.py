@@ -38,3 +38,10 @@ def test_lookup_broadcasts_the_query_words(spark):
 def test_revision_audit_filters_nothing_it_does_not_need(spark):
     plan = _plan(tables.revision_feed_audit(spark, data_dir("sf0.01")))
     assert "text" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+
+
+def test_word_lookup_filters_before_counting(spark):
+    plan = tables.postings_for_words(spark, data_dir("sf0.001"), ["pear"])._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    count = max(i for i, line in enumerate(lines) if "Aggregate" in line and "doc" in line)
+    assert any("LeftSemi" in line for line in lines[count:])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from lexirank.sources import index_table as it
@@ -97,13 +96,12 @@ def test_revision_index_depends_only_on_the_set_of_events(spark, tmp_path):
     assert got == {("kiwi", "d1"): (1, 1), ("pear", "d2"): (2, 1), ("fig", "d2"): (1, 1)}
 
 
-@pytest.mark.parametrize("window", [None, "30 days"])
-def test_daily_counts_count_each_event_once_in_its_own_day(spark, tmp_path, window):
+def test_daily_counts_count_each_event_once_in_its_own_day(spark, tmp_path):
     src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "daily"), str(tmp_path / "ckpt")
     parts = [FEED_ROWS[:5], FEED_ROWS[5:8], FEED_ROWS[8:]]
     for _ in _stage_feed(spark, src, parts):
         stream = spark.readStream.schema(FEED).option("recursiveFileLookup", "true").parquet(src)
-        _wait(sj.daily_term_count_stream(spark, stream, table, ckpt, redelivery_window=window))
+        _wait(sj.daily_term_count_stream(spark, stream, table, ckpt))
     got = {(str(r.day), r.word): (r.cnt, r.events) for r in sj.current_daily_counts(spark, table).collect()}
     assert got[("2025-03-01", "pear")] == (2, 2)
     assert got[("2025-03-02", "late")] == (2, 1)
@@ -118,9 +116,9 @@ def test_in_place_update_touches_only_revised_buckets_and_reruns_cleanly(spark,
     )
     it.create(base, table, buckets=4)
     feed = spark.createDataFrame(_feed(FEED_ROWS), FEED)
-    it.apply_revisions(spark, table, feed, buckets=4)
+    it.apply_revisions(spark, table, feed)
     once = rows_of(it.read_ranked(spark, table))
-    it.apply_revisions(spark, table, feed, buckets=4)
+    it.apply_revisions(spark, table, feed)
     assert rows_of(it.read_ranked(spark, table)) == once
     got = {(r.word, r.doc): r.cnt for r in it.read_counts(spark, table).collect()}
     assert got == {("apple", "other"): 2, ("kiwi", "d1"): 1, ("pear", "d2"): 2, ("fig", "d2"): 1}
@@ -187,3 +185,13 @@ def test_compaction_covers_exactly_the_batches_it_names(spark, tmp_path):
     assert sorted(r.batch_id for r in rows) == [0, 1]
     assert sj.compact_totals(spark, str(tmp_path / "log")) == 2
     assert {(r.word, r.cnt) for r in sj.current_totals(spark, str(tmp_path / "log")).collect()} == {("a", 3)}
+
+
+def test_daily_counts_hold_an_event_from_a_backlog(spark, tmp_path):
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    old = [r for r in FEED_ROWS if r == FEED_ROWS[0]]
+    for _ in _stage_feed(spark, src, [FEED_ROWS[1:], old]):
+        stream = spark.readStream.schema(FEED).option("recursiveFileLookup", "true").parquet(src)
+        _wait(sj.daily_term_count_stream(spark, stream, table, ckpt))
+    whole = {(str(r.day), r.word): (r.cnt, r.events) for r in sj.current_daily_counts(spark, table).collect()}
+    assert whole[("2025-03-01", "apple")] == (2, 1)

@@ -134,6 +134,22 @@ def postings_for_words(
     return st.postings_for_words(ix.rank_postings(ix.term_counts(tokens)), words, query_words=bound)
 
 
+def posting_list_prefix_lookup(
+    spark: SparkSession, tables_dir: str, prefixes: Sequence[str] = st.DEFAULT_PREFIXES, index: str | None = None
+) -> DataFrame:
+    """Ranked postings of every word starting with a prefix, from an index saved at ``index``.
+
+    Without ``index`` the passages are indexed and saved first.
+    """
+    saved = spark.read.parquet(index) if index else build_index_from_table(spark, tables_dir)
+    return st.postings_for_prefixes(saved, prefixes)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str, least: float = 10.83) -> DataFrame:
+    """Word pairs that stand side by side clearly more often than chance: names and set phrases."""
+    return st.word_collocations(tb.passages(spark, tables_dir, "text"), least)
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass estimate of the vocabulary size (HyperLogLog) and the exact token count."""
     return st.approx_vocabulary_size(ix.tokenize(tb.passages(spark, tables_dir)))

@@ -123,7 +123,7 @@ def count_file_stream(
 ) -> StreamingQuery:
     """Sum the count files landing under ``folder`` into a totals table.
 
-    One query reads each file once.  Every micro-batch writes the sums of its
+    One query takes each file in one micro-batch, which writes the sums of its
     own valid lines per (word, doc) to ``table`` and its malformed lines, with
     their file and line number, to ``quarantine``; no operator state is kept.
     Read the totals with :func:`summed_totals`.
@@ -136,12 +136,15 @@ def count_file_stream(
         return cf.malformed_lines(cf.parse_counts(lines)).select(*lines.columns, "problem")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # A file arrives whole in one micro-batch, so its lines are numbered here.
+        # Both writes read the batch, so it is kept meanwhile.  A file arrives whole
+        # in one micro-batch, so its lines are numbered here.
+        batch = batch.persist()
         bad = number_lines(batch, keep=malformed)
         bad_log.write(bad.select("path", "line_no", "line", "problem"), batch_id)
         valid = cf.parse_counts(batch).filter(F.col("problem").isNull())
         sums = valid.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
         totals_log.write(sums, batch_id)
+        batch.unpersist()
 
     sink = _compacting(apply, lambda: compact_summed_totals(spark, table), compact_every)
     return _start(located, "count_files", checkpoint, sink, trigger, "append")

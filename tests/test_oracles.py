@@ -34,6 +34,7 @@ CASES = [
     (tables.validate_count_lines, "count_line_problems"),
     (tables.count_key_conflicts, "count_key_conflicts"),
     (tables.run_key_summary, "run_key_summary"),
+    (tables.posting_list_prefix_lookup, "prefix_postings"),
 ]
 
 
@@ -42,3 +43,12 @@ CASES = [
 def test_job_matches_reference(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(rows_of(job(spark, folder)), duckdb_rows(reference_sql(sql), folder))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_collocations_match_reference(spark, scale):
+    folder = data_dir(scale)
+    got = {r[:3]: r[3:] for r in rows_of(tables.word_collocations(spark, folder))}
+    expected = {r[:3]: r[3:] for r in duckdb_rows(reference_sql("word_collocations"), folder)}
+    assert got and got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k]) for k in got)

@@ -45,3 +45,9 @@ def test_word_lookup_filters_before_counting(spark):
     lines = plan.splitlines()
     count = max(i for i, line in enumerate(lines) if "Aggregate" in line and "doc" in line)
     assert any("LeftSemi" in line for line in lines[count:])
+
+
+def test_prefix_lookup_filters_the_scan_of_the_saved_index(spark):
+    found = tables.posting_list_prefix_lookup(spark, data_dir("sf0.001"), ["br", "Ko"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(word,br)" in plan and "StringStartsWith(word,ko)" in plan

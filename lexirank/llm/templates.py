@@ -35,29 +35,31 @@ def template_words(text: Column) -> Column:
 
 
 def _is_slot(word: Column) -> Column:
-    return (word < "\x03") | word.between("0", ":")
+    """Marks and digits sort before ``:``, all letters after it."""
+    return word < ":"
 
 
 def _typed(word: Column) -> Column:
-    return F.when(word < _UNIT, _NAME).when(word < "\x03", _UNIT).when(word.between("0", ":"), "0").otherwise(word)
+    return F.when(~_is_slot(word), word).when(word >= "0", "0").when(word < _UNIT, _NAME).otherwise(_UNIT)
 
 
 def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """``(key, at, template, slots)``: the hash and the exchanged values of every window."""
-    words = texts.select(key, template_words(F.col("text")).alias("words")).where(F.size("words") >= window)
-    hashed = words.select(
+    """``(key, at, template, slots)``: the hash of every window, and its exchanged values (null for other words).
+
+    Windows are the words zipped with themselves, shifted by one word each, so
+    a text costs time in proportion to its length.
+    """
+    words = texts.select(key, template_words(F.col("text")).alias("words"))
+    n = F.greatest(F.size("words") - (window - 1), F.lit(0))
+    shifted = F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(window)))
+    members = [F.col(f"w.w{i}") for i in range(window)]
+    return words.select(key, F.posexplode(shifted).alias("at", "w")).select(
         key,
-        F.transform("words", lambda w: F.xxhash64(_typed(w))).alias("hashes"),
-        F.when(F.exists("words", _is_slot), F.col("words")).alias("words"),
+        "at",
+        F.xxhash64(*map(_typed, members)).alias("template"),
+        F.array(*(F.when(_is_slot(word), word) for word in members)).alias("slots"),
     )
 
-    def one(at: Column) -> Column:
-        template = F.xxhash64(*(F.get("hashes", at + i) for i in range(window)))
-        return F.struct(template.alias("template"), F.filter(F.slice("words", at + 1, window), _is_slot).alias("slots"))
-
-    starts = F.sequence(F.lit(0), F.size("hashes") - window)
-    return hashed.select(key, F.posexplode(F.transform(starts, one)).alias("at", "w")).select(key, "at", "w.template", "w.slots")
-
 
 def contaminated_documents(
     docs: DataFrame,
@@ -83,7 +85,7 @@ def contaminated_documents(
     met = _windows(rows, "doc_id", window).join(items, "template")
     # Windows of one occurrence lie equally far from the item's own.
     occurrence = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")]
-    values = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    values = F.arrays_zip(F.array_compact("item_slots").alias("item"), F.array_compact("slots").alias("doc"))
     found = met.groupBy(*occurrence).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
     )

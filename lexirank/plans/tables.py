@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators import batches as bt
+from lexirank.operators import history
 from lexirank.operators import index as ix
 from lexirank.operators import revisions as rv
 from lexirank.operators import stats as st
@@ -22,6 +23,7 @@ from lexirank.sources import countfiles as cf
 from lexirank.sources import files as fl
 from lexirank.sources import index_table as it
 from lexirank.sources import reports as rp
+from lexirank.sources import search_index
 from lexirank.sources import tables as tb
 
 
@@ -104,8 +106,7 @@ def doc_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary: documents, non-ASCII documents, tokens, vocabulary, postings, longest list."""
-    corpus = tb.passages(spark, tables_dir)
-    return st.corpus_stats(corpus, ix.count_words(corpus))
+    return st.corpus_stats(tb.passages(spark, tables_dir))
 
 
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +146,22 @@ def posting_list_prefix_lookup(
     return st.postings_for_prefixes(saved, prefixes)
 
 
+DEFAULT_SEARCHES = ("Kie's", "korra, DAFF", "brask-holm", "mérlin", "42 !!")
+
+
+def saved_index_search(
+    spark: SparkSession, tables_dir: str, queries: Sequence[str] = DEFAULT_SEARCHES, index: str | None = None
+) -> DataFrame:
+    """Documents holding any word of a query, by relevance, from a search index saved at ``index``.
+
+    Without ``index`` the passages are indexed and saved first.
+    """
+    if index is None:
+        index = work_dir(spark, "search-index")
+        search_index.save_search_index(_passage_counts(spark, tables_dir), index)
+    return search_index.search(spark, index, queries)
+
+
 def word_collocations(spark: SparkSession, tables_dir: str, least: float = 10.83) -> DataFrame:
     """Word pairs that stand side by side clearly more often than chance: names and set phrases."""
     return st.word_collocations(tb.passages(spark, tables_dir, "text"), least)
@@ -251,6 +268,11 @@ def index_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.count_changes(_passage_counts(spark, tables_dir), _revisions(spark, tables_dir))
 
 
+def index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every count that the revision feed's documents ever had, with the time it stood."""
+    return history.index_history(_revisions(spark, tables_dir))
+
+
 def reindex_revised_documents(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Build the passages' count table, apply the revision feed to it in place, and rank it.
 

@@ -78,25 +78,33 @@ def _compacting(sink, compact, every: int | None):
     return run
 
 
-def _upsert_totals(
-    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger, name: str, compact_every=None
-):
-    """Running sums of ``cnt`` per (word, doc) in the state store; changed totals upserted per batch."""
+def _batch_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+def _add_sums(spark: SparkSession, counts: DataFrame, table: str, checkpoint: str, trigger, name: str, compact_every=None):
+    """Write each micro-batch's sums of ``cnt`` per (word, doc); no operator state is kept."""
     log = BatchLog(spark, table, TOTALS)
-    totals = stream.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
-    sink = _compacting(log.write, lambda: compact_totals(spark, table), compact_every)
-    return _start(totals, name, checkpoint, sink, trigger)
+    sink = _compacting(
+        lambda batch, batch_id: log.write(_batch_sums(batch), batch_id), lambda: compact_totals(spark, table), compact_every
+    )
+    return _start(counts, name, checkpoint, sink, trigger, "append")
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The totals table as it stands: ``(word, doc, cnt)``."""
-    return latest_rows(BatchLog(spark, table, TOTALS).read(), ["word", "doc"], ["cnt"])
+    """``(word, doc, cnt)`` of a table of per-batch sums: every batch's sums added up."""
+    return _batch_sums(BatchLog(spark, table, TOTALS).read())
 
 
 def compact_totals(spark: SparkSession, table: str) -> int | None:
-    """Snapshot a totals table (safe while its query runs; readers switch over once it is written)."""
-    log = BatchLog(spark, table, TOTALS)
-    return log.compact(lambda rows: latest_rows(rows, ["word", "doc"], ["cnt"], keep_batch=True))
+    """Snapshot a table of per-batch sums as one row per key (safe while its query runs)."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word", "doc").agg(
+            F.sum("cnt").cast("long").alias("cnt"), F.max("batch_id").alias("batch_id")
+        )
+
+    return BatchLog(spark, table, TOTALS).compact(fold)
 
 
 def merge_count_stream(
@@ -109,7 +117,7 @@ def merge_count_stream(
 ) -> StreamingQuery:
     """Fold a stream of count rows ``(word, doc, cnt)`` into a totals table."""
     rows = counts.select("word", "doc", "cnt")
-    return _upsert_totals(spark, rows, table, checkpoint, trigger, "merge_counts", compact_every)
+    return _add_sums(spark, rows, table, checkpoint, trigger, "merge_counts", compact_every)
 
 
 def count_file_stream(
@@ -126,7 +134,7 @@ def count_file_stream(
     One query takes each file in one micro-batch, which writes the sums of its
     own valid lines per (word, doc) to ``table`` and its malformed lines, with
     their file and line number, to ``quarantine``; no operator state is kept.
-    Read the totals with :func:`summed_totals`.
+    Read the totals with :func:`current_totals`.
     """
     totals_log = BatchLog(spark, table, TOTALS)
     bad_log = BatchLog(spark, quarantine, QUARANTINE)
@@ -142,31 +150,13 @@ def count_file_stream(
         bad = number_lines(batch, keep=malformed)
         bad_log.write(bad.select("path", "line_no", "line", "problem"), batch_id)
         valid = cf.parse_counts(batch).filter(F.col("problem").isNull())
-        sums = valid.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
-        totals_log.write(sums, batch_id)
+        totals_log.write(_batch_sums(valid), batch_id)
         batch.unpersist()
 
-    sink = _compacting(apply, lambda: compact_summed_totals(spark, table), compact_every)
+    sink = _compacting(apply, lambda: compact_totals(spark, table), compact_every)
     return _start(located, "count_files", checkpoint, sink, trigger, "append")
 
 
-def summed_totals(spark: SparkSession, table: str) -> DataFrame:
-    """``(word, doc, cnt)`` of a table of per-batch sums: every batch's sums added up."""
-    rows = BatchLog(spark, table, TOTALS).read()
-    return rows.groupBy("word", "doc").agg(F.sum("cnt").cast("long").alias("cnt"))
-
-
-def compact_summed_totals(spark: SparkSession, table: str) -> int | None:
-    """Snapshot a table of per-batch sums as one summed row per key."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("word", "doc").agg(
-            F.sum("cnt").cast("long").alias("cnt"), F.max("batch_id").alias("batch_id")
-        )
-
-    return BatchLog(spark, table, TOTALS).compact(fold)
-
-
 def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
     return BatchLog(spark, quarantine, QUARANTINE).read().drop("batch_id")
 
@@ -185,10 +175,9 @@ def index_file_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     lines = corpus_lines(reader.text(folder))
-    # One row per word occurrence; the streaming sum folds them inside each
-    # task before the shuffle, as a batch aggregation does.
+    # One row per word occurrence, folded inside each task before the shuffle.
     counts = lines.select(F.explode(words("text")).alias("word"), "doc", F.lit(1).cast("long").alias("cnt"))
-    return _upsert_totals(spark, counts, table, checkpoint, trigger, "index_files", compact_every)
+    return _add_sums(spark, counts, table, checkpoint, trigger, "index_files", compact_every)
 
 
 def current_index(spark: SparkSession, table: str) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = [
     (tables.count_key_conflicts, "count_key_conflicts"),
     (tables.run_key_summary, "run_key_summary"),
     (tables.posting_list_prefix_lookup, "prefix_postings"),
+    (tables.index_history, "index_history"),
 ]
 
 
@@ -52,3 +53,16 @@ def test_collocations_match_reference(spark, scale):
     expected = {r[:3]: r[3:] for r in duckdb_rows(reference_sql("word_collocations"), folder)}
     assert got and got.keys() == expected.keys()
     assert all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_search_matches_reference(spark, scale):
+    folder = data_dir(scale)
+    got = {r[:3]: r[3:] for r in rows_of(tables.saved_index_search(spark, folder))}
+    expected = {r[:3]: r[3:] for r in duckdb_rows(reference_sql("relevance_search"), folder)}
+    assert got and got.keys() == expected.keys()
+    assert all(got[k][0] == pytest.approx(expected[k][0]) for k in got)
+    for query in {k[0] for k in got}:
+        ranked = sorted((pos, score) for k, (score, pos) in got.items() if k[0] == query)
+        assert [pos for pos, _ in ranked] == list(range(1, len(ranked) + 1))
+        assert all(a >= b for (_, a), (_, b) in zip(ranked, ranked[1:]))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexirank.sources import index_table as it
+from lexirank.streaming import alerts
 from lexirank.streaming import jobs as sj
 from lexirank.streaming.batchlog import BatchLog
 from tests.helpers import rows_of
@@ -151,10 +152,10 @@ def test_count_file_stream_sums_runs_and_numbers_bad_lines(spark, tmp_path):
         with open(path, "w") as f:
             f.write(text)
         _wait(sj.count_file_stream(spark, src, table, quarantine, ckpt))
-    got = {(r.word, r.doc): r.cnt for r in sj.summed_totals(spark, table).collect()}
+    got = {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()}
     assert got == {("a", "x"): 5, ("a", "y"): 1, ("c", "z"): 4, ("", "q"): 1}
-    sj.compact_summed_totals(spark, table)
-    assert {(r.word, r.doc): r.cnt for r in sj.summed_totals(spark, table).collect()} == got
+    sj.compact_totals(spark, table)
+    assert {(r.word, r.doc): r.cnt for r in sj.current_totals(spark, table).collect()} == got
     bad = sorted((r.path.rsplit("/", 2)[-2], r.line_no, r.problem) for r in sj.quarantined_lines(spark, quarantine).collect())
     assert bad == [("run1Temp", 1, "no_hyphen"), ("run1Temp", 4, "bad_count"), ("run2Temp", 3, "empty_doc")]
 
@@ -184,7 +185,7 @@ def test_compaction_covers_exactly_the_batches_it_names(spark, tmp_path):
     rows = log.read(upto=1).collect()
     assert sorted(r.batch_id for r in rows) == [0, 1]
     assert sj.compact_totals(spark, str(tmp_path / "log")) == 2
-    assert {(r.word, r.cnt) for r in sj.current_totals(spark, str(tmp_path / "log")).collect()} == {("a", 3)}
+    assert {(r.word, r.cnt) for r in sj.current_totals(spark, str(tmp_path / "log")).collect()} == {("a", 6)}
 
 
 def test_daily_counts_hold_an_event_from_a_backlog(spark, tmp_path):
@@ -195,3 +196,12 @@ def test_daily_counts_hold_an_event_from_a_backlog(spark, tmp_path):
         _wait(sj.daily_term_count_stream(spark, stream, table, ckpt))
     whole = {(str(r.day), r.word): (r.cnt, r.events) for r in sj.current_daily_counts(spark, table).collect()}
     assert whole[("2025-03-01", "apple")] == (2, 1)
+
+
+def test_alerts_are_raised_once_for_repeated_and_late_versions(spark, tmp_path):
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    for _ in _stage_feed(spark, src, [FEED_ROWS[:4], FEED_ROWS[4:8], FEED_ROWS[8:]]):
+        stream = spark.readStream.schema(FEED).option("recursiveFileLookup", "true").parquet(src)
+        _wait(alerts.query_alert_stream(spark, stream, table, ckpt, queries=["FIG, pear", "pear!", "late", "42"]))
+    got = sorted((r.query, r.revision_id) for r in alerts.raised_alerts(spark, table).collect())
+    assert got == [("FIG, pear", 5), ("late", 8), ("pear!", 1), ("pear!", 3), ("pear!", 5)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators import batches as bt
+from lexirank.operators import concordance
 from lexirank.operators import history
 from lexirank.operators import index as ix
 from lexirank.operators import revisions as rv
@@ -213,6 +214,15 @@ def positional_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.positional_postings(lines)
 
 
+DEFAULT_PHRASES = ("Kie, ko", "ko-ko", "Quill Fen", "korra", "42 !!")
+
+
+def phrase_concordance(spark: SparkSession, tables_dir: str, phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+    """Every place in ``chapter_files`` where a phrase occurs, with the words around it."""
+    lines = fl.line_offsets(tb.chapter_files(spark, tables_dir, "path", "content"))
+    return concordance.find_phrases(lines, phrases)
+
+
 def validate_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of ``chapter_files`` before indexing: hidden, compressed, undecodable, same-named files."""
     return fl.validate_files(tb.chapter_files(spark, tables_dir, "path", "content"))
@@ -274,9 +284,9 @@ def index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reindex_revised_documents(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Build the passages' count table, apply the revision feed to it in place, and rank it.
+    """Build the passages' count table, apply the revision feed to it, and rank it.
 
-    ``table``: where the bucketed count table lives (a fresh folder by default).
+    ``table``: where the count table lives (a fresh folder by default).
     """
     table = table or work_dir(spark, "doc-index")
     it.create(_passage_counts(spark, tables_dir), table)

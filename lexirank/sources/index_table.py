@@ -1,60 +1,65 @@
-"""A stored count index that can be updated one document at a time.
-
-The table is Parquet ``(word, doc, cnt)`` partitioned by ``bucket``, a hash of
-the document name.  Updating a set of documents rewrites only the buckets that
-hold them, with Spark's dynamic partition overwrite; every other bucket's files
-are left untouched.  Positions are not stored: they depend on every document
-of a word, so :func:`read_ranked` ranks on read.
-
-An update is computed from the table and the change feed alone and first
-written to a staging folder, so rerunning it (after a failure, or twice)
-gives the same table.  A bucket whose documents are all deleted keeps one
-marker row with a null word, so that it is still overwritten; readers drop it.
+"""A stored count index that takes new document versions without a rewrite.
+
+The table has two Parquet folders.  ``postings`` holds ``(word, doc, cnt,
+update)`` and only ever grows: an update appends the counts of the documents it
+revises.  ``versions`` holds ``(doc, revision, update)`` and says which update a
+document's counts come from; one without an entry keeps the counts that the
+table was created with.  A deleted document has a version but no postings.
+
+An update takes a document's version only if it is newer than the stored one, so
+feeds give the same table in whatever order, and however often, they are applied.
+Versions are written last: what an interrupted update left behind belongs to no
+version, and readers pass over it.  :func:`compact` leaves such rows out.
+
+Positions are not stored: they depend on every document of a word, so
+:func:`read_ranked` ranks on read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators.index import count_words, rank_postings
-from lexirank.operators.revisions import current_documents, revised_docs
-from lexirank.session import work_dir
+from lexirank.operators.revisions import current_documents
 
-DEFAULT_BUCKETS = 64
+#: Stands for the counts that a table was created with.
+_CREATED = ""
 
 
-def bucket_of(doc: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(doc), F.lit(buckets)).cast("int")
+def _postings(path: str) -> str:
+    return f"{path}/postings"
 
 
-def create(counts: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``counts`` as a new bucketed index table; an existing path is an error.
+def _versions(path: str) -> str:
+    return f"{path}/versions"
 
-    Rows are range-partitioned on (bucket, doc), so a bucket is written by
-    several tasks when it is large and each task writes into one or two
-    bucket folders.
-    """
-    (
-        counts.select("word", "doc", F.col("cnt").cast("long").alias("cnt"))
-        .withColumn("buckets", F.lit(buckets))
-        .withColumn("bucket", bucket_of(F.col("doc"), buckets))
-        .repartitionByRange("bucket", "doc")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(path)
+
+def create(counts: DataFrame, path: str) -> None:
+    """Write ``counts`` as a new index table; an existing path is an error."""
+    none = counts.sparkSession.createDataFrame([], "doc string, revision long, update string")
+    none.write.parquet(_versions(path))
+    counts.select("word", "doc", F.col("cnt").cast("long").alias("cnt"), F.lit(_CREATED).alias("update")).write.parquet(
+        _postings(path)
     )
 
 
-def bucket_count(spark: SparkSession, path: str) -> int:
-    """The number of buckets a table was created with, which every row carries."""
-    row = spark.read.parquet(path).select("buckets").first()
-    return row[0] if row else DEFAULT_BUCKETS
+def _latest_versions(spark: SparkSession, path: str) -> DataFrame:
+    latest = F.max(F.struct("revision", "update"))
+    return spark.read.parquet(_versions(path)).groupBy("doc").agg(latest.alias("v")).select("doc", "v.revision", "v.update")
+
+
+def _current_postings(spark: SparkSession, path: str) -> DataFrame:
+    latest = _latest_versions(spark, path).select("doc", F.col("update").alias("current"))
+    stored = spark.read.parquet(_postings(path)).join(latest, "doc", "left")
+    return stored.where(F.col("update") == F.coalesce("current", F.lit(_CREATED))).select("word", "doc", "cnt", "update")
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``(word, doc, cnt)`` of a stored index, marker rows dropped."""
-    return spark.read.parquet(path).filter(F.col("word").isNotNull()).select("word", "doc", "cnt")
+    """``(word, doc, cnt)`` of a stored index."""
+    return _current_postings(spark, path).select("word", "doc", "cnt")
 
 
 def read_ranked(spark: SparkSession, path: str) -> DataFrame:
@@ -63,51 +68,24 @@ def read_ranked(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
-    """Replace the postings of every document with an event in ``revisions``.
+    """Replace the postings of every document that ``revisions`` has a newer version of.
 
     A document's new postings are the counts of its current text; a deleted
-    document has none.  Only the buckets holding revised documents are read and
-    rewritten.
+    document has none.  Nothing stored is read but the versions.
     """
-    buckets = bucket_count(spark, path)
-    changed = revised_docs(revisions).withColumn("bucket", bucket_of(F.col("doc"), buckets))
-    # At most ``buckets`` small integers: a literal filter on them prunes the
-    # scan to the touched bucket folders.
-    touched_ids = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-    if not touched_ids:
-        return
-    touched = spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
-    stored = spark.read.parquet(path)
-    kept = (
-        stored.filter(F.col("bucket").isin(touched_ids))
-        .filter(F.col("word").isNotNull())
-        .join(changed.select("doc"), "doc", "left_anti")
-        .select("word", "doc", "cnt", "bucket")
-    )
-    fresh = count_words(current_documents(revisions).select("doc", "text")).withColumn(
-        "bucket", bucket_of(F.col("doc"), buckets)
-    )
-    markers = touched.select(
-        F.lit(None).cast("string").alias("word"),
-        F.lit(None).cast("string").alias("doc"),
-        F.lit(None).cast("long").alias("cnt"),
-        "bucket",
-    )
-    staged = work_dir(spark, "index-update")
-    (
-        kept.unionByName(fresh.select("word", "doc", "cnt", "bucket"))
-        .unionByName(markers)
-        .withColumn("buckets", F.lit(buckets))
-        .repartitionByRange("bucket", "doc")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(staged)
-    )
-    # Dynamic overwrite replaces only the bucket folders present in the data.
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    update = F.lit(uuid.uuid4().hex).alias("update")
+    known = _latest_versions(spark, path).select("doc", F.col("revision").alias("known"))
+
+    def newer(versions: DataFrame) -> DataFrame:
+        return versions.join(known, "doc", "left").where("known is null or revision > known")
+
+    fresh = count_words(newer(current_documents(revisions)).select("doc", "text"))
+    fresh.select("word", "doc", "cnt", update).write.mode("append").parquet(_postings(path))
+    revised = newer(revisions.groupBy("doc").agg(F.max("revision").alias("revision")))
+    revised.select("doc", "revision", update).write.mode("append").parquet(_versions(path))
+
+
+def compact(spark: SparkSession, path: str, output: str) -> None:
+    """Write the table at ``path`` to the new path ``output``, without replaced postings."""
+    _latest_versions(spark, path).write.parquet(_versions(output))
+    _current_postings(spark, path).write.parquet(_postings(output))

@@ -10,8 +10,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from lexirank.operators.concordance import find_phrases
 from lexirank.plans import tables
-from tests.helpers import data_dir
+from tests.helpers import data_dir, rows_of
 
 RAW_LINE = re.compile(rb"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+")
 WORD = re.compile(r"[a-z]+")
@@ -68,6 +69,39 @@ def test_positional_postings(spark, scale):
     assert got == dict(expected)
 
 
+def _expected_phrases(lines, phrases, around=5):
+    """Occurrences found by trying every word of every file."""
+    files = {}
+    for path, _, offset, text in lines:
+        files.setdefault(path, []).extend((w, offset) for w in WORD.findall(text.lower()))
+    out = Counter()
+    for path, placed in files.items():
+        text = [w for w, _ in placed]
+        for phrase in phrases:
+            parts = WORD.findall(phrase.lower())
+            for i in range(len(text)) if parts else ():
+                end = i + len(parts)
+                if text[i:end] == parts:
+                    before, after = text[max(0, i - around) : i], text[end : end + around]
+                    out[(phrase, path, i, placed[i][1], " ".join(before), " ".join(after))] += 1
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_phrase_concordance(spark, scale):
+    expected = _expected_phrases(_expected_lines(scale), tables.DEFAULT_PHRASES)
+    assert rows_of(tables.phrase_concordance(spark, data_dir(scale))) == expected and expected
+
+
+def test_phrases_overlap_and_cross_lines(spark):
+    texts = ["a b", "", "A!", "b a b c d e f g", "...", "a"]
+    lines = [("/in/x", "x", 10 * i, t) for i, t in enumerate(texts)] + [("/in/y", "y", 0, "b")]
+    df = spark.createDataFrame(lines, "path string, doc string, byte_offset long, text string")
+    phrases = ["a b a", "b", "g, a", "a b a b a b a b", "7"]
+    assert rows_of(find_phrases(df, phrases)) == _expected_phrases(lines, phrases)
+    assert find_phrases(df, ["7"]).count() == 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_validate_corpus_files(spark, scale):
     rows = _rows(scale)

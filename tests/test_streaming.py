@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from lexirank.sources import index_table as it
 from lexirank.streaming import alerts
 from lexirank.streaming import jobs as sj
@@ -110,20 +108,49 @@ def test_daily_counts_count_each_event_once_in_its_own_day(spark, tmp_path):
     assert ("2025-03-02", "text") in got and got[("2025-03-02", "text")] == (1, 1)
 
 
-def test_in_place_update_touches_only_revised_buckets_and_reruns_cleanly(spark, tmp_path):
+def _counts(spark, table):
+    return {(r.word, r.doc): r.cnt for r in it.read_counts(spark, table).collect()}
+
+
+def test_index_update_writes_only_revised_documents_and_reruns_cleanly(spark, tmp_path):
     table = str(tmp_path / "index")
     base = spark.createDataFrame(
         [("pear", "d2", 7), ("plum", "d3", 1), ("apple", "other", 2)], "word string, doc string, cnt long"
     )
-    it.create(base, table, buckets=4)
+    it.create(base, table)
     feed = spark.createDataFrame(_feed(FEED_ROWS), FEED)
     it.apply_revisions(spark, table, feed)
     once = rows_of(it.read_ranked(spark, table))
+    added = spark.read.parquet(f"{table}/postings").where("update != ''")
+    assert "other" not in {r.doc for r in added.collect()}
+    n = added.count()
     it.apply_revisions(spark, table, feed)
     assert rows_of(it.read_ranked(spark, table)) == once
-    got = {(r.word, r.doc): r.cnt for r in it.read_counts(spark, table).collect()}
-    assert got == {("apple", "other"): 2, ("kiwi", "d1"): 1, ("pear", "d2"): 2, ("fig", "d2"): 1}
-    assert spark.read.parquet(table).filter(F.col("word").isNull()).count() >= 1
+    assert spark.read.parquet(f"{table}/postings").where("update != ''").count() == n
+    assert _counts(spark, table) == {("apple", "other"): 2, ("kiwi", "d1"): 1, ("pear", "d2"): 2, ("fig", "d2"): 1}
+
+
+def test_index_updates_give_the_same_table_in_any_order(spark, tmp_path):
+    base = spark.createDataFrame([("pear", "d1", 7), ("plum", "d2", 1)], "word string, doc string, cnt long")
+    versions = "doc string, revision long, action string, event_time timestamp, text string"
+    feeds = [
+        spark.createDataFrame([("d1", 1, "upsert", None, "old old"), ("d2", 5, "delete", None, None)], versions),
+        spark.createDataFrame([("d1", 2, "upsert", None, "new"), ("d2", 4, "upsert", None, "gone")], versions),
+    ]
+    for name, order in (("ahead", feeds), ("back", feeds[::-1])):
+        table = str(tmp_path / name)
+        it.create(base, table)
+        for feed in order:
+            it.apply_revisions(spark, table, feed)
+        assert _counts(spark, table) == {("new", "d1"): 1}
+        # What an update that never finished has left: postings without a version.
+        left = spark.createDataFrame([("half", "d1", 3, "unfinished")], "word string, doc string, cnt long, update string")
+        left.write.mode("append").parquet(f"{table}/postings")
+        assert _counts(spark, table) == {("new", "d1"): 1}
+        it.compact(spark, table, table + "-compact")
+        assert spark.read.parquet(f"{table}-compact/postings").count() == 1
+        it.apply_revisions(spark, table + "-compact", feeds[0])
+        assert _counts(spark, table + "-compact") == {("new", "d1"): 1}
 
 
 def test_batch_snapshots_give_totals_as_of_a_batch(spark, tmp_path):

@@ -7,6 +7,9 @@ everything else is lower-cased words.  Windows of eight template words are hashe
 and joined.  Within each occurrence the exchanged values must be consistent: one
 value of the question always stands for the same value in the document, as it
 does in a re-parameterised question and not in unrelated text.
+
+An item is found by the share of its windows that occur, or by one passage of a
+fixed number of words, so part of a long question is found as well.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
+#: Words in a row that are a find by themselves: with consistent values, and unchanged where the values around contradict.
+PASSAGE, UNCHANGED_PASSAGE = 13, 16
 #: Most benchmark windows that are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
 UNITS = (
@@ -61,6 +66,14 @@ def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     )
 
 
+def _covers(places: Column, words: int, window: int) -> Column:
+    """Whether sorted window places hold a run of neighbours that spans so many words."""
+    more = max(0, words - window)
+    n = F.greatest(F.size(places) - more, F.lit(0))
+    ends = F.arrays_zip(F.slice(places, 1, n).alias("first"), F.slice(places, more + 1, n).alias("last"))
+    return F.exists(ends, lambda run: run["last"] - run["first"] == more)
+
+
 def contaminated_documents(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -73,7 +86,9 @@ def contaminated_documents(
 
     ``benchmark`` has columns ``item_id`` and ``text``.  An item is found where
     at least ``min_share`` of its windows occur in the document with consistent
-    values.  ``exchanged`` tells that some value differs from the benchmark's.
+    values, or a passage of ``PASSAGE`` words does, whatever the item's length.
+    Windows of mostly exchanged values make no passage, as any list of numbers
+    would.  ``exchanged`` tells that some value differs from the benchmark's.
     Items and documents with fewer than ``window`` words, null texts included,
     are never found.  Rows that share an id count as one document.
     """
@@ -86,20 +101,39 @@ def contaminated_documents(
     # Windows of one occurrence lie equally far from the item's own.
     occurrence = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")]
     values = F.arrays_zip(F.array_compact("item_slots").alias("item"), F.array_compact("slots").alias("doc"))
+    same = F.col("item_slots") == F.col("slots")
+    telling = same | (F.size(F.array_compact("slots")) <= window // 2)
+    where = lambda which: F.sort_array(F.collect_set(F.when(which, F.col("item_at"))))
     found = met.groupBy(*occurrence).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
+        where(F.lit(True)).alias("places"),
+        where(telling).alias("telling"),
+        where(same).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
     )
     originals = F.array_distinct(F.transform("values", lambda v: v["item"]))
-    consistent = found.where(F.size(originals) == F.size("values"))
-    exchanged = F.exists("values", lambda v: v["item"] != v["doc"])
-    places = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"), F.min(exchanged).alias("exchanged")
+    consistent = F.size(originals) == F.size("values")
+    passage = F.when(consistent, _covers(F.col("telling"), PASSAGE, window)).otherwise(
+        _covers(F.col("same"), UNCHANGED_PASSAGE, window)
+    )
+    exchanged = consistent & F.exists("values", lambda v: v["item"] != v["doc"])
+    kept = found.select(
+        "doc_id",
+        "item_id",
+        F.when(consistent, F.col("places")).otherwise(F.col("same")).alias("places"),
+        exchanged.alias("exchanged"),
+        consistent.alias("consistent"),
+        passage.alias("passage"),
+    ).where("consistent or passage")
+    places = kept.groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
+        F.min("exchanged").alias("exchanged"),
+        F.max("passage").alias("passage"),
     )
     sizes = benchmark.groupBy("item_id").agg(F.max(F.size(template_words(F.col("text"))) - (window - 1)).alias("of"))
     return (
         places.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_WINDOWS else sizes, "item_id")
         .withColumn("share", F.col("windows") / F.col("of"))
-        .where(F.col("share") >= min_share)
+        .where((F.col("share") >= min_share) | F.col("passage"))
         .select("doc_id", "item_id", "windows", "share", "exchanged")
     )
 

@@ -37,6 +37,31 @@ def test_repeated_occurrences_with_other_values_are_found(spark):
     assert set(found(spark, [f"{QUESTION} {other} {other}"])) == {0}
 
 
+LONG = (
+    "On a quiet morning the baker filled 14 trays with rolls while her two sons carried flour from the cellar, "
+    "counted every sack twice, wrote the number on a slate and asked how many rolls each of the 7 shops near the "
+    "river would get if none were left over at noon and the last tray went to the school on the hill."
+)
+
+
+def test_passages_of_long_items_are_found(spark):
+    words = LONG.split()
+    filler = "other words stand around it "
+    passages = [words[:25], words[20:45], words[-14:]]
+    short = [words[:9], words[30:40]]
+    # The first number changes only once it is repeated, after a long unchanged passage.
+    item = f"{LONG} All 14 trays were sold by then."
+    texts = [filler + " ".join(p) + " " + filler for p in passages + short] + [item.replace("All 14", "All 15")]
+    assert set(found(spark, texts, item)) == {0, 1, 2, 5}
+
+
+def test_clean_texts_with_common_phrases_and_numbers_are_not_found(spark):
+    numbers = " ".join(map(str, range(100, 130)))
+    item = f"{LONG} {numbers}"
+    texts = ["On a quiet morning the baker filled 14 trays and went home.", " ".join(map(str, range(500, 530))), LONG[::-1]]
+    assert not found(spark, texts, item)
+
+
 def test_dropping_keeps_clean_rows_and_rows_without_id(spark):
     rows = [(1, QUESTION, "a"), (1, QUESTION, "a"), (2, "clean", "b"), (None, QUESTION, "c"), (3, None, None)]
     docs = spark.createDataFrame(rows, DOCS)

@@ -4,7 +4,8 @@ A benchmark question leaks into a corpus verbatim, or with its numbers, names
 and units exchanged.  Both texts are therefore reduced to templates: numbers,
 names inside a sentence and units after a number become typed placeholders, and
 everything else is lower-cased words.  Windows of eight template words are hashed
-and joined.  Within each occurrence the exchanged values must be consistent: one
+and joined.  Windows with names are joined by their plain words as well, since a
+copy may have other capitals.  Within each occurrence the exchanged values must be consistent: one
 value of the question always stands for the same value in the document, as it
 does in a re-parameterised question and not in unrelated text.
 
@@ -29,13 +30,15 @@ UNITS = (
 ).split()
 #: Marks put before a name and a unit; control characters that texts don't use in words.
 _NAME, _UNIT = "\x01", "\x02"
+#: Line breaks and several spaces count as one space.
+_SPACE = r"[\s\p{Z}]"
 
 
 def template_words(text: Column) -> Column:
     """Words of a text, lower-cased; names and units carry their mark, numbers start with a digit."""
     plain = F.translate(F.coalesce(text, F.lit("")), _NAME + _UNIT, "  ")
-    units = F.regexp_replace(plain, rf"([0-9]\x20?)(?=(?:{'|'.join(UNITS)})\b)", f"$1{_UNIT}")
-    names = F.regexp_replace(units, r"([\p{Ll}\p{N},;]\x20)(?=\p{Lu})", f"$1{_NAME}")
+    units = F.regexp_replace(plain, rf"([0-9]{_SPACE}*+)(?=(?i:{'|'.join(UNITS)})\b)", f"$1{_UNIT}")
+    names = F.regexp_replace(units, rf"([\p{{Ll}}\p{{N}},;]{_SPACE}++)(?=\p{{Lu}})", f"$1{_NAME}")
     return F.regexp_extract_all(F.lower(names), F.lit(r"[0-9]+(?:[.,][0-9]+)*|[\x01\x02]?[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
@@ -44,26 +47,32 @@ def _is_slot(word: Column) -> Column:
     return word < ":"
 
 
-def _typed(word: Column) -> Column:
-    return F.when(~_is_slot(word), word).when(word >= "0", "0").when(word < _UNIT, _NAME).otherwise(_UNIT)
+def _coded(word: Column) -> Column:
+    """``(code, bare, slot)``: the word's hash as typed, a name's hash as a plain word, and an exchanged value."""
+    kind = F.when(word >= "0", "0").when(word < _UNIT, _NAME).otherwise(_UNIT)
+    bare = F.when(word < _UNIT, F.xxhash64(F.substring(word, 2, 1 << 30)))
+    row = lambda code, bare, slot: F.struct(code.alias("code"), bare.alias("bare"), slot.alias("slot"))
+    plain = row(F.xxhash64(word), F.lit(None).cast("long"), F.lit(None).cast("string"))
+    return F.when(_is_slot(word), row(F.xxhash64(kind), bare, word)).otherwise(plain)
 
 
 def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     """``(key, at, template, slots)``: the hash of every window, and its exchanged values (null for other words).
 
+    A window with names has a second row, in which they are plain words.
+
     Windows are the words zipped with themselves, shifted by one word each, so
     a text costs time in proportion to its length.
     """
-    words = texts.select(key, template_words(F.col("text")).alias("words"))
+    words = texts.select(key, F.transform(template_words(F.col("text")), _coded).alias("words"))
     n = F.greatest(F.size("words") - (window - 1), F.lit(0))
     shifted = F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(window)))
-    members = [F.col(f"w.w{i}") for i in range(window)]
-    return words.select(key, F.posexplode(shifted).alias("at", "w")).select(
-        key,
-        "at",
-        F.xxhash64(*map(_typed, members)).alias("template"),
-        F.array(*(F.when(_is_slot(word), word) for word in members)).alias("slots"),
-    )
+    code, bare, slot = ([F.col(f"w.w{i}.{field}") for i in range(window)] for field in ("code", "bare", "slot"))
+    row = lambda codes, slots: F.struct(F.xxhash64(*codes).alias("template"), F.array(*slots).alias("slots"))
+    typed = row(code, slot)
+    plain = row(map(F.coalesce, bare, code), (F.when(b.isNull(), s) for b, s in zip(bare, slot, strict=True)))
+    rows = F.when(F.coalesce(*bare).isNotNull(), F.array(typed, plain)).otherwise(F.array(typed))
+    return words.select(key, F.posexplode(shifted).alias("at", "w")).select(key, "at", F.inline(rows))
 
 
 def _covers(places: Column, words: int, window: int) -> Column:

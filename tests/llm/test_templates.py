@@ -44,6 +44,16 @@ LONG = (
 )
 
 
+def test_capitals_and_line_breaks_do_not_matter(spark):
+    item = "Then Anna met Otto and Maria in Bonn, where Karl sold Emma 12 Boxes of Tea for 30 kg of Rice."
+    changed = item.replace("12", "40").replace("Anna", "Lena").replace("Karl", "Hans")
+    texts = [item.lower(), item.upper(), item.replace(" ", "\n"), item.replace(" ", "  "), changed.replace(" ", " \n"), item.lower().replace("12", "40")]
+    got = found(spark, texts, item)
+    assert {i: r.share for i, r in got.items()} == dict.fromkeys(range(len(texts)), 1)
+    assert [got[i].exchanged for i in range(len(texts))] == [False] * 4 + [True] * 2
+    assert set(found(spark, [item], item.lower())) == {0}
+
+
 def test_passages_of_long_items_are_found(spark):
     words = LONG.split()
     filler = "other words stand around it "

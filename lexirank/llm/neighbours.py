@@ -4,6 +4,7 @@ A random rotation, made of sign flips and Hadamard transforms, turns a unit
 vector; the signed axis nearest to it is its bucket.  Close vectors often share
 one.  Several rotations give several tables, and a query looks into the buckets
 of its few nearest axes in each (multiprobe).  What it finds is scored exactly.
+A query that finds too few goes on to further buckets, the nearest axes first.
 
 Vectors are dealt into blocks of bounded size, and each block keeps its own
 tables.  Queries visit every block, in chunks, and the best of all blocks are
@@ -49,7 +50,7 @@ def _rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
 def search_block(
     queries: np.ndarray, vectors: np.ndarray, k: int, tables: int = TABLES, probes: int = PROBES
 ) -> list[np.ndarray]:
-    """Places in ``vectors`` (distinct rows) of about ``k`` best candidates for each query."""
+    """Places in ``vectors`` (distinct rows) of the best candidates for each query: ``k`` or more, or all there are."""
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     rng = np.random.default_rng(_SEED)
     found: list[list[np.ndarray]] = [[] for _ in queries]
@@ -70,7 +71,20 @@ def search_block(
                 best = np.broadcast_to(rows, (len(asking), len(rows)))
             for q, some in zip(asking, best, strict=True):
                 found[q].append(some)
-    return [np.unique(np.concatenate(f)) for f in found]
+    places = [np.unique(np.concatenate(f)) for f in found]
+    # The buckets of any one table hold all vectors.
+    filled = np.flatnonzero(np.diff(ends))
+    for q, some in enumerate(places):
+        if len(some) < min(k, len(vectors)):
+            for b in filled[np.argsort(-np.append(asked[q], -asked[q])[filled], kind="stable")]:
+                rows = order[ends[b] : ends[b + 1]]
+                if len(rows) > k:
+                    rows = rows[np.argpartition(-(vectors[rows] @ queries[q]), k - 1)[:k]]
+                some = np.union1d(some, rows)
+                if len(some) >= k:
+                    break
+            places[q] = some
+    return places
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:

@@ -39,6 +39,21 @@ def test_recall_and_exact_scores_on_unrelated_vectors(spark, monkeypatch, block)
     assert hits / (20 * len(got)) >= 0.9
 
 
+@pytest.mark.parametrize("n", [15, 40])
+def test_small_tables_give_k_or_all(spark, n):
+    vectors = np.random.default_rng(n).standard_normal((n, 64))
+    df = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(vectors)], VECTORS)
+    got = {r.query_id: r["count"] for r in nearest(df, df).groupBy("query_id").count().collect()}
+    assert got == dict.fromkeys(range(n), min(20, n - 1))
+
+
+def test_queries_far_from_one_tight_cluster_find_k():
+    rng = np.random.default_rng(3)
+    cluster = rng.standard_normal(64) + 0.01 * rng.standard_normal((8000, 64))
+    found = neighbours.search_block(rng.standard_normal((200, 64)), cluster, 20)
+    assert min(map(len, found)) >= 20
+
+
 def test_copies_give_the_smallest_ids(spark):
     rows = [(i, [0.6, 0.8, 0.0], None) for i in range(500)] + [(1000, [1.0, 0.0, 0.0], None)]
     df = spark.createDataFrame(rows + rows[:30], VECTORS)

@@ -8,15 +8,18 @@ finds those.  It works on runs of digit groups and scores whole candidate spans
 and dynamic programming over spans of bounded length picks boundaries and kinds
 of a run together.
 
-It learns from the patterns' own finds in a sample of the texts.  What defines a
+It learns from the patterns' own finds, however rare, and from runs of digits
+without any; both are drawn from all texts.  What defines a
 pattern, such as the ``+``, is no feature, so the model carries over to spans
 that lack it.  Pattern finds always stay; the model adds spans beside them.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lexirank.llm.storage import stored
+
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose pattern finds the model learns from, about, and the most runs of digits taken from them.
-FITTED_DOCUMENTS, FITTED_RUNS = 20_000, 2_000
+#: The most runs of digits that the model learns from: so many with a pattern find, and so many without.
+FITTED_RUNS = 2_000
 #: Digit groups in one span at most.
 LONGEST = 7
 
@@ -187,40 +192,54 @@ def _free_runs(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
-def fit_on_patterns(docs: DataFrame, text: str = "text", documents: int = FITTED_DOCUMENTS) -> np.ndarray | None:
-    """Weights learned from the pattern finds in a sample of ``docs``; None without any find.
+def _given(snippet: str) -> tuple[Run, dict[tuple[int, int], int]]:
+    """The last run of digits of a text, and the kinds of its spans that patterns find."""
+    *_, m = _RUN.finditer(snippet)
+    run = Run(snippet, *m.span())
+    firsts = {a: i for i, (a, _) in enumerate(run.groups)}
+    lasts = {b: i + 1 for i, (_, b) in enumerate(run.groups)}
+    given = {}
+    for kind, start, end, _ in pattern_spans(snippet):
+        place = (firsts.get(start + (snippet[start] == "+")), lasts.get(end))
+        if kind and place in run.spans:
+            given[place] = kind
+    return run, given
+
+
+def _drawn(runs: Iterable[str], size: int) -> list[str]:
+    """The ``size`` different runs with the smallest checksums: the same draw whether made in parts or at once."""
+    return heapq.nsmallest(size, set(runs), key=lambda run: (zlib.crc32(run.encode("utf-8", "replace")), run))
+
+
+def fit_on_patterns(docs: DataFrame, text: str = "text") -> np.ndarray | None:
+    """Weights learned from the pattern finds in ``docs``; None without any find.
 
-    The sample holds about ``documents`` texts, chosen by a hash, and at most
-    ``FITTED_RUNS`` different runs of digits from them.
+    All texts are searched.  At most ``FITTED_RUNS`` different runs of digits with
+    a find are learned from, and as many without, chosen by a checksum.
     """
-    share = min(1.0, documents / max(1, docs.count()))
+    size = FITTED_RUNS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: dict[bool, set[str]] = {True: set(), False: set()}
         for batch in batches:
-            found = []
             for value in batch.column(0).to_pylist():
                 for m in _RUN.finditer(value):
                     if m.end() - m.start() <= 200 and sum(map(str.isdigit, m[0])) >= 4:
-                        found.append(value[max(0, m.start() - 12) : m.end()])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["run"])
-
-    sample = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    rows = sample.mapInArrow(run, "run string").distinct().orderBy(F.xxhash64("run"), "run").limit(FITTED_RUNS).collect()
-    runs = []
-    for (snippet,) in rows:
-        *_, m = _RUN.finditer(snippet)
-        candidate = Run(snippet, *m.span())
-        firsts = {a: i for i, (a, _) in enumerate(candidate.groups)}
-        lasts = {b: i + 1 for i, (_, b) in enumerate(candidate.groups)}
-        given = {}
-        for kind, start, end, _ in pattern_spans(snippet):
-            place = (firsts.get(start + (snippet[start] == "+")), lasts.get(end))
-            if kind and place in candidate.spans:
-                given[place] = kind
-        if candidate.spans:
-            runs.append((candidate, given))
-    return fit(runs) if any(given for _, given in runs) else None
+                        snippet = value[max(0, m.start() - 12) : m.end()]
+                        some = drawn[any(kind for kind, *_ in pattern_spans(snippet)) and bool(_given(snippet)[1])]
+                        some.add(snippet)
+                        if len(some) > 4 * size:
+                            some.intersection_update(_drawn(some, size))
+        rows = [(snippet, found) for found, some in drawn.items() for snippet in _drawn(some, size)]
+        columns = [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["run", "found"])
+
+    texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
+    order = F.crc32(F.col("run").cast("binary"))
+    rows = stored(texts.mapInArrow(run, "run string, found boolean").distinct(), "digit-runs")
+    draws = [rows.where(some).orderBy(order, "run").limit(size).collect() for some in ("found", "not found")]
+    runs = [_given(row["run"]) for draw in draws for row in draw]
+    return fit([(some, given) for some, given in runs if some.spans]) if any(given for _, given in runs) else None
 
 
 def personal_spans(text: str | None, weights: np.ndarray | None) -> list[Span]:

@@ -109,6 +109,13 @@ def test_the_model_adds_other_spellings_and_leaves_other_numbers(spark):
     assert got[90] == got[91] == [] and got[None] == [("email", 0, 6)]
 
 
+def test_rare_finds_among_many_other_numbers_are_learned_from(spark):
+    clean = [(i, f"from {1000 + i} to {i * 7 + 20_000} in all", None) for i in range(6000)]
+    docs = spark.createDataFrame(clean + [(9000, "call +1 (743) 555-3824 now", None)], DOCS)
+    assert fit_on_patterns(docs) is not None
+    assert fit_on_patterns(docs.where("doc_id < 9000")) is None
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a@b.cd or +1 (743) 555-3824.", "x"), (2, None, None), (3, "clean", None), (3, "clean", None)]
     docs = spark.createDataFrame(rows, DOCS)

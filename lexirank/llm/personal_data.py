@@ -182,7 +182,7 @@ def fit(runs: list[tuple[Run, dict[tuple[int, int], int]]], steps: int = 150, ra
 
 
 def _free_runs(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Runs of digits that no pattern find touches."""
+    """Runs of digit groups outside the pattern finds; a find inside a run leaves what is on either side."""
     spans = sorted((start, end) for _, start, end, _ in taken)
     at = 0
     for m in _RUN.finditer(text):
@@ -190,6 +190,18 @@ def _free_runs(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
             at += 1
         if at == len(spans) or spans[at][0] >= m.end():
             yield m.span()
+            continue
+        free: list[tuple[int, int]] = []
+        for group in _GROUP.finditer(text, *m.span()):
+            while at < len(spans) and spans[at][1] <= group.start():
+                at += 1
+            if at == len(spans) or spans[at][0] >= group.end():
+                free.append(group.span())
+            elif free:
+                yield free[0][0], free[-1][1]
+                free = []
+        if free:
+            yield free[0][0], free[-1][1]
 
 
 def _given(snippet: str) -> tuple[Run, dict[tuple[int, int], int]]:

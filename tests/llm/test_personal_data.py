@@ -14,12 +14,14 @@ import numpy as np
 from lexirank.llm.personal_data import (
     KINDS,
     Run,
+    _free_runs,
     _gathered,
     decode,
     find_personal_data,
     fit_on_patterns,
     luhn,
     pattern_spans,
+    personal_spans,
     redact_personal_data,
 )
 
@@ -116,6 +118,15 @@ def test_rare_finds_among_many_other_numbers_are_learned_from(spark):
     assert fit_on_patterns(docs.where("doc_id < 9000")) is None
 
 
+def test_numbers_beside_a_pattern_find_are_scored(spark):
+    weights = fit_on_patterns(spark.createDataFrame(made_up(600), DOCS))
+    for text, second in [("+1 743 555 3824 / 1 (743) 555-3825", "1 (743) 555-3825"), ("10.0.0.1 1 (743) 555-3824", "1 (743) 555-3824")]:
+        spans = personal_spans(text, weights)
+        assert ("phone", second) in [(KINDS[k], text[a:b]) for k, a, b, _ in spans] and len(spans) == 2
+    text = "743 555 3825 / +1 743 555 3824 / 743 555 3826"
+    assert [text[a:b] for a, b in _free_runs(text, pattern_spans(text))] == ["743 555 3825", "743 555 3826"]
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a@b.cd or +1 (743) 555-3824.", "x"), (2, None, None), (3, "clean", None), (3, "clean", None)]
     docs = spark.createDataFrame(rows, DOCS)

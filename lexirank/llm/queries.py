@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexirank.llm.exact_search import top_k, whole_numbers
 from lexirank.llm.language import fit_languages, identify_languages
 from lexirank.llm.likelihood import score_texts
 from lexirank.llm.near_duplicates import near_duplicate_groups
@@ -121,3 +122,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("personal")).alias("spans"),
     )
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 with the highest inner product in whole 64ths."""
+    vectors = whole_numbers(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), 64)
+    return top_k(vectors, vectors.where("id % 20 = 0"), k=20)

@@ -7,8 +7,7 @@ of its few nearest axes in each (multiprobe).  What it finds is scored exactly.
 A query that finds too few goes on to further buckets, the nearest axes first.
 
 Vectors are dealt into blocks of bounded size, and each block keeps its own
-tables.  Queries visit every block, in chunks, and the best of all blocks are
-merged.  Copies of one vector share a place in the tables, so a vector that
+tables.  Queries stream past every block, and the best of all blocks are merged.  Copies of one vector share a place in the tables, so a vector that
 fills a third of the rows crowds no bucket.
 
 Vectors should be of about equal length, as embeddings are: buckets go by
@@ -17,14 +16,23 @@ direction alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TABLES, PROBES = 16, 5
+from lexirank.llm.blocks import Search, best, search_blocks
+
+#: Hash tables, and the fewest buckets that a query visits in each.
+TABLES, PROBES = 16, 6
+#: In a small block, where the k nearest are less near, a query visits more buckets: as many as hold so many vectors.
+PROBED_ROWS = 64
 #: Numbers in a block of vectors, about.
-BLOCK_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 19
+#: Queries whose scores are held at once.
+_ASKED_TOGETHER = 512
 _SEED = 11
 
 
@@ -35,56 +43,86 @@ def _usable(vector: Column) -> Column:
 
 def _rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Three rounds of sign flips and Hadamard transforms, after padding to a power of two."""
-    turned = np.zeros((len(vectors), signs.shape[1]))
-    turned[:, : vectors.shape[1]] = vectors
+    turned = np.zeros((signs.shape[1], len(vectors)), np.float32)
+    turned[: vectors.shape[1]] = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).T
     for flips in signs:
-        turned *= flips
+        turned *= flips[:, None]
         half = 1
-        while half < turned.shape[1]:
-            pairs = turned.reshape(len(turned), -1, 2, half)
-            turned = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(turned.shape)
+        while half < len(turned):
+            pairs = turned.reshape(-1, 2, half, len(vectors))
+            upper = pairs[:, 0] - pairs[:, 1]
+            pairs[:, 0] += pairs[:, 1]
+            pairs[:, 1] = upper
             half *= 2
-    return turned
-
-
-def search_block(
-    queries: np.ndarray, vectors: np.ndarray, k: int, tables: int = TABLES, probes: int = PROBES
-) -> list[np.ndarray]:
-    """Places in ``vectors`` (distinct rows) of the best candidates for each query: ``k`` or more, or all there are."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
-    rng = np.random.default_rng(_SEED)
-    found: list[list[np.ndarray]] = [[] for _ in queries]
-    for _ in range(tables):
-        signs = rng.choice([-1.0, 1.0], (3, width))
-        turned, asked = _rotated(vectors, signs), _rotated(queries, signs)
-        axis = np.abs(turned).argmax(axis=1)
-        bucket = axis + width * (turned[np.arange(len(turned)), axis] < 0)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(2 * width + 1))
-        near = np.argpartition(-np.hstack([asked, -asked]), min(probes, 2 * width) - 1, axis=1)[:, :probes]
-        for b in np.unique(near):
-            rows, asking = order[ends[b] : ends[b + 1]], np.flatnonzero((near == b).any(axis=1))
-            if len(rows) > k:
-                scores = queries[asking] @ vectors[rows].T
-                best = rows[np.argpartition(-scores, k - 1, axis=1)[:, :k]]
-            else:
-                best = np.broadcast_to(rows, (len(asking), len(rows)))
-            for q, some in zip(asking, best, strict=True):
-                found[q].append(some)
-    places = [np.unique(np.concatenate(f)) for f in found]
-    # The buckets of any one table hold all vectors.
-    filled = np.flatnonzero(np.diff(ends))
-    for q, some in enumerate(places):
-        if len(some) < min(k, len(vectors)):
-            for b in filled[np.argsort(-np.append(asked[q], -asked[q])[filled], kind="stable")]:
-                rows = order[ends[b] : ends[b + 1]]
-                if len(rows) > k:
-                    rows = rows[np.argpartition(-(vectors[rows] @ queries[q]), k - 1)[:k]]
-                some = np.union1d(some, rows)
-                if len(some) >= k:
+    return turned.T
+
+
+class Tables:
+    """The distinct vectors of one block, and the buckets that hold them in each table."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, tables: int = TABLES):
+        vectors = np.ascontiguousarray(vectors)
+        whole = vectors.view(f"V{vectors[:1].nbytes}").ravel()
+        _, first, copy_of = np.unique(whole, return_index=True, return_inverse=True)
+        self.k, self.vectors = k, vectors[first]
+        # The smallest ids of each vector's copies: k, and one for a query itself.
+        pairs = np.unique(np.stack([copy_of, ids], axis=1), axis=0)
+        starts = np.searchsorted(pairs[:, 0], np.arange(len(first) + 1))
+        self.copies = np.minimum(np.diff(starts), k + 1)
+        self.starts, self.ids = starts[:-1], pairs[:, 1]
+
+        self.width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+        self.probes = min(2 * self.width, max(PROBES, 2 * self.width * PROBED_ROWS // len(first)))
+        rng = np.random.default_rng(_SEED)
+        self.tables = []
+        for _ in range(tables):
+            signs = rng.choice(np.float32([-1, 1]), (3, self.width))
+            turned = _rotated(self.vectors, signs)
+            axis = np.abs(turned).argmax(axis=1)
+            bucket = axis + self.width * (turned[np.arange(len(turned)), axis] < 0)
+            rows = np.argsort(bucket, kind="stable")
+            self.tables.append((signs, rows, np.searchsorted(bucket[rows], np.arange(2 * self.width + 1))))
+
+    def _candidates(self, queries: np.ndarray) -> np.ndarray:
+        """Scores of the vectors in the buckets nearest to each query; minus infinity for all others."""
+        scores = np.full((len(queries), len(self.vectors)), -np.inf)
+
+        def visit(bucket: int, asking: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> None:
+            some = rows[ends[bucket] : ends[bucket + 1]]
+            if len(some) and len(asking):
+                scores[asking[:, None], some] = queries[asking] @ self.vectors[some].T
+
+        for signs, rows, ends in self.tables:
+            turned = _rotated(queries, signs)
+            near = np.argpartition(-np.hstack([turned, -turned]), self.probes - 1, axis=1)[:, : self.probes]
+            asking = np.repeat(np.arange(len(queries)), self.probes)[np.argsort(near, axis=None, kind="stable")]
+            cuts = np.searchsorted(np.sort(near, axis=None), np.arange(2 * self.width + 1))
+            for bucket in np.flatnonzero(np.diff(cuts)):
+                visit(bucket, asking[cuts[bucket] : cuts[bucket + 1]], rows, ends)
+        # The buckets of any one table hold all vectors: queries with too few go on to the next nearest.
+        wanted = min(self.k + 1, len(self.vectors))
+        for q in np.flatnonzero((scores > -np.inf).sum(axis=1) < wanted):
+            for bucket in np.argsort(-np.append(turned[q], -turned[q]), kind="stable"):
+                visit(bucket, np.array([q]), rows, ends)
+                if (scores[q] > -np.inf).sum() >= wanted:
                     break
-            places[q] = some
-    return places
+        return scores
+
+    def search(self, names: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of each query's best finds, at least ``k`` where there are so many."""
+        scores = self._candidates(queries)
+        # A few more than k, as the fast product may differ in the last digit.
+        size = min(self.k + 4, scores.shape[1])
+        places = np.argpartition(-scores, size - 1, axis=1)[:, :size]
+        found = np.take_along_axis(scores, places, axis=1) > -np.inf
+        asked, places = np.nonzero(found)[0], places[found]
+        exact = (self.vectors[places] * queries[asked]).sum(axis=1)
+        copies = self.copies[places]
+        within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        ids = self.ids[np.repeat(self.starts[places], copies) + within]
+        asked, exact = names[np.repeat(asked, copies)], np.repeat(exact, copies)
+        other = ids != asked
+        return asked[other], ids[other], exact[other]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -97,45 +135,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     share an id count as one, with the best score.
     """
 
-    def taken(df: DataFrame, name: str) -> DataFrame:
-        some = df.select(F.col(vec_id).cast("long").alias(name), F.col(embedding).cast("array<double>").alias("vector"))
-        return some.where(_usable(F.col("vector")) & F.col(name).isNotNull()).withColumn("size", F.size("vector"))
-
-    rows, asked = taken(vectors, "vec_id"), taken(queries, "query_id")
-    n, size = rows.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
-    per_block = max(256, BLOCK_VALUES // size)
-    blocks, chunks = n // per_block + 1, asked.count() // per_block + 1
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("chunk", each(chunks))
-    asked = asked.withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)).cast("int")).withColumn("block", each(blocks))
-
-    def run(some: pa.Table, wanted: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if some.num_rows and wanted.num_rows:
-            matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
-            ids, all_vectors = some["vec_id"].to_numpy(), matrix(some)
-            order = np.argsort(ids, kind="stable")
-            ids, all_vectors = ids[order], all_vectors[order]
-            whole = np.ascontiguousarray(all_vectors).view(f"V{8 * all_vectors.shape[1]}").ravel()
-            _, first, copy_of = np.unique(whole, return_index=True, return_inverse=True)
-            distinct, by_copy = all_vectors[first], np.argsort(copy_of, kind="stable")
-            ends = np.searchsorted(copy_of[by_copy], np.arange(len(first) + 1))
-            asking, points = wanted["query_id"].to_numpy(), matrix(wanted)
-            # A few more than k, as the fast product may differ in the last digit.
-            for q, point, places in zip(asking, points, search_block(points, distinct, k + 4), strict=True):
-                scores = (distinct[places] * point).sum(axis=1)
-                # The smallest ids of each vector's copies: k, and one for the query itself.
-                copies = [np.unique(ids[by_copy[ends[p] : ends[p + 1]]])[: k + 1] for p in places]
-                names, scores = np.concatenate([*copies, ids[:0]]), np.repeat(scores, [len(c) for c in copies])
-                other = names != q
-                names, scores = names[other], scores[other]
-                best = np.lexsort((names, -scores))[:k]
-                out += zip([q] * len(best), names[best], scores[best], strict=True)
-        columns = zip(*out, strict=True) if out else ((), (), ())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
-
-    keys = ["size", "block", "chunk"]
-    found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def taken(df: DataFrame) -> DataFrame:
+        some = df.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+        return some.where(_usable(F.col("vector")) & F.col("id").isNotNull())
+
+    def by_size(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ids and vectors of each size."""
+        sizes = np.diff(rows["vector"].combine_chunks().offsets.to_numpy())
+        for size in np.unique(sizes):
+            some = rows.filter(pa.array(sizes == size))
+            yield int(size), some["id"].to_numpy(), some["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+
+    def index(rows: pa.Table) -> Search:
+        tables = {size: Tables(ids, some, k) for size, ids, some in by_size(rows)}
+
+        def search(asked: pa.Table) -> pa.Table:
+            found = [(np.array([], np.int64), np.array([], np.int64), np.array([]))]
+            for size, names, points in by_size(asked):
+                for a in range(0, len(names) if size in tables else 0, _ASKED_TOGETHER):
+                    found.append(tables[size].search(names[a : a + _ASKED_TOGETHER], points[a : a + _ASKED_TOGETHER]))
+            return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+        return search
+
+    rows = taken(vectors)
+    size = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()[0]
+    return best(search_blocks(rows, taken(queries), max(256, BLOCK_VALUES // size), index, "double"), k)

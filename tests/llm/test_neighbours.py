@@ -7,6 +7,7 @@ import pytest
 
 from lexirank.llm import neighbours
 from lexirank.llm.neighbours import nearest
+from tests.helpers import data_dir
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -39,6 +40,18 @@ def test_recall_and_exact_scores_on_unrelated_vectors(spark, monkeypatch, block)
     assert hits / (20 * len(got)) >= 0.9
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_recall_on_tables_of_every_size(spark, scale):
+    df = spark.read.parquet(f"{data_dir(scale)}/embeddings.parquet").where("embedding is not null")
+    rows = [(r.vec_id, r.embedding) for r in df.collect() if all(x is not None and np.isfinite(x) for x in r.embedding)]
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    got: dict = {}
+    for r in nearest(df, df.where("vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    true = {ids[q]: {i for i, _ in exact(ids, vectors, q, 20)} for q in np.flatnonzero(ids % 20 == 0)}
+    assert sum(len(got.get(q, set()) & t) for q, t in true.items()) >= 0.9 * sum(map(len, true.values()))
+
+
 @pytest.mark.parametrize("n", [15, 40])
 def test_small_tables_give_k_or_all(spark, n):
     vectors = np.random.default_rng(n).standard_normal((n, 64))
@@ -50,8 +63,9 @@ def test_small_tables_give_k_or_all(spark, n):
 def test_queries_far_from_one_tight_cluster_find_k():
     rng = np.random.default_rng(3)
     cluster = rng.standard_normal(64) + 0.01 * rng.standard_normal((8000, 64))
-    found = neighbours.search_block(rng.standard_normal((200, 64)), cluster, 20)
-    assert min(map(len, found)) >= 20
+    tables = neighbours.Tables(np.arange(8000), cluster, 20)
+    asked, _, _ = tables.search(np.arange(8000, 8200), rng.standard_normal((200, 64)))
+    assert np.bincount(asked - 8000, minlength=200).min() >= 20
 
 
 def test_copies_give_the_smallest_ids(spark):

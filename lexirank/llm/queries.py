@@ -15,6 +15,7 @@ from lexirank.llm.near_duplicates import near_duplicate_groups
 from lexirank.llm.neighbours import nearest
 from lexirank.llm.packing import pack_sequences
 from lexirank.llm.personal_data import KINDS, find_personal_data, fit_on_patterns
+from lexirank.llm.phrases import collocations
 from lexirank.llm.secret_scan import find_secrets
 from lexirank.llm.templates import contaminated_documents
 from lexirank.llm.url_rules import judge_urls
@@ -128,3 +129,8 @@ def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 with the highest inner product in whole 64ths."""
     vectors = whole_numbers(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), 64)
     return top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations(read_table(spark, tables_dir, "documents", "lang", "text"))

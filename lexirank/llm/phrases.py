@@ -34,7 +34,7 @@ from lexirank.llm.storage import stored
 
 UNKNOWN = "und"
 #: Words that a task counts together.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Size of the table of frequent phrases, in bits, as a power of two.
 TABLE_BITS = 27
 #: Bytes of a text that are split at once.

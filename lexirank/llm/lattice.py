@@ -7,8 +7,8 @@ space; with a backward pass it also gives each piece's expected count, from whic
 :func:`fit` re-estimates the probabilities (expectation maximisation).
 
 A word is preceded by the space that vocabularies mark word starts with.  Words
-are processed many at a time, grouped by length.  Words of more than ``BLOCK``
-bytes are cut into blocks of that size, which no piece crosses.
+of up to ``SHORT`` bytes are processed many at a time, grouped by length.  Longer
+ones are followed one by one, with the pieces of a stretch of bytes in memory.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_PIECE = 16
-BLOCK = 48
+#: Longest word that is processed together with others, in bytes.
+SHORT = 48
+#: Bytes of a long word whose pieces are looked up at once.
+STRETCH = 1 << 13
 _CELLS = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,8 +51,7 @@ def read_vocabulary(path: str) -> tuple[list[bytes], np.ndarray]:
             found = [(base64.b64decode(piece), -float(rank)) for piece, rank in map(bytes.split, lines)]
     best: dict[bytes, float] = {}
     for piece, score in found:
-        if len(piece) <= LONGEST_PIECE:
-            best[piece] = max(score, best.get(piece, score))
+        best[piece] = max(score, best.get(piece, score))
     for byte in range(256):  # every text can be segmented
         best.setdefault(bytes([byte]), min(best.values()))
     return list(best), np.array(list(best.values()))
@@ -67,7 +68,7 @@ class Lattice:
             data = np.frombuffer(b"".join([pieces[i] for i in same]), np.uint8).reshape(-1, length)
             for i in range(length):
                 keys[same] = self._step(keys[same], data[:, i])
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), int(lengths.max())
         self._keys = np.append(keys, 0)
         self._order = np.argsort(keys)
         # Most pieces are alone in their slot; the others are found by binary search.
@@ -84,7 +85,7 @@ class Lattice:
     def _pieces(self, data: np.ndarray) -> np.ndarray:
         """``found[l - 1, end, word]``: the piece of length l that ends there, or ``size``."""
         length, n = data.shape
-        found = np.full((min(LONGEST_PIECE, length), length + 1, n), self.size, np.int32)
+        found = np.full((min(self.longest, length), length + 1, n), self.size, np.int32)
         key = np.zeros(data.shape, np.uint64)
         for size in range(1, len(found) + 1):
             key = self._step(key[: length - size + 1], data[size - 1 :])
@@ -98,21 +99,50 @@ class Lattice:
             found[size - 1, size:] = piece
         return found
 
-    def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Word numbers of equally long blocks, and their bytes, a column for each."""
-        parts = [b" " + w for w in words]
-        owner = np.arange(len(parts))
-        if max(map(len, parts), default=0) > BLOCK:
-            cut = [(i, p[a : a + BLOCK]) for i, p in enumerate(parts) for a in range(0, len(p), BLOCK)]
-            owner, parts = np.array([i for i, _ in cut]), [p for _, p in cut]
+    def _groups(self, parts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of equally long short words, and their bytes, a column for each."""
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        for length in np.unique(lengths):
+        for length in np.unique(lengths[lengths <= SHORT]):
             same = np.flatnonzero(lengths == length)
             step = max(1, _CELLS // int(length))
             for a in range(0, len(same), step):
                 some = same[a : a + step]
                 data = np.frombuffer(b"".join([parts[i] for i in some]), np.uint8).reshape(len(some), length)
-                yield owner[some], np.ascontiguousarray(data.T)
+                yield some, np.ascontiguousarray(data.T)
+
+    def _ends(self, word: bytes, backward: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each position of a long word, the lengths and numbers of all pieces that end there."""
+        turn = -1 if backward else 1
+        for a in range(0, len(word), STRETCH)[::turn]:
+            first = max(0, a + 1 - self.longest)
+            data = np.frombuffer(word[first : a + STRETCH], np.uint8)[:, None]
+            found = self._pieces(data)[:, a - first + 1 :, 0].T
+            at, length = np.nonzero(found < self.size)
+            cuts = np.searchsorted(at, np.arange(len(found) + 1))
+            pieces = found[at, length]
+            for i in range(len(found))[::turn]:
+                yield a + i + 1, length[cuts[i] : cuts[i + 1]] + 1, pieces[cuts[i] : cuts[i + 1]]
+
+    def _long_likelihood(self, word: bytes, log_weights: np.ndarray) -> np.ndarray:
+        """Log probability of a long word under each model; only the nearest values are kept."""
+        kept = self.longest + 1
+        alpha = np.zeros((kept, log_weights.shape[1]))
+        for end, length, pieces in self._ends(word):
+            ways = alpha[(end - length) % kept] + log_weights[pieces]
+            alpha[end % kept] = np.logaddexp.reduce(ways, axis=0)
+        return alpha[len(word) % kept]
+
+    def _long_counts(self, word: bytes, log_weights: np.ndarray, total: np.ndarray, count: float) -> None:
+        """Add the expected pieces of a long word that occurs ``count`` times to ``total``."""
+        alpha = np.zeros(len(word) + 1)
+        for end, length, pieces in self._ends(word):
+            alpha[end] = np.logaddexp.reduce(alpha[end - length] + log_weights[pieces])
+        beta = np.full(len(word) + 1, -np.inf)
+        beta[-1] = 0
+        for end, length, pieces in self._ends(word, backward=True):
+            through = log_weights[pieces] + beta[end]
+            total[pieces] += count * np.exp(alpha[end - length] + through - alpha[-1])
+            beta[end - length] = np.logaddexp(beta[end - length], through)
 
     def _forward(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """``alpha[end, word, model]``: log probability of all segmentations up to a position."""
@@ -133,22 +163,30 @@ class Lattice:
         """Natural log probability of each word under each model, a column per model."""
         weights = np.exp(np.vstack([log_weights, np.full((1, log_weights.shape[1]), -np.inf)]))
         out = np.zeros((len(words), log_weights.shape[1]))
-        for owner, data in self._groups(words):
-            np.add.at(out, owner, self._forward(self._pieces(data), weights)[-1])
+        parts = [b" " + w for w in words]
+        for owner, data in self._groups(parts):
+            out[owner] = self._forward(self._pieces(data), weights)[-1]
+        for i, part in enumerate(parts):
+            if len(part) > SHORT:
+                out[i] = self._long_likelihood(part, log_weights)
         return out
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         """Expected occurrences of each piece in words that occur ``counts`` times."""
         weights = np.append(log_weights, -np.inf)[:, None]
         total = np.zeros(self.size + 1)
-        for owner, data in self._groups(words):
+        parts = [b" " + w for w in words]
+        for i, part in enumerate(parts):
+            if len(part) > SHORT:
+                self._long_counts(part, log_weights, total, counts[i])
+        for owner, data in self._groups(parts):
             found = self._pieces(data)
             longest, ends, n = found.shape
             alpha = self._forward(found, np.exp(weights))[:, :, 0]
             beta = np.full((ends, n), -np.inf)
             beta[-1] = 0
             for end in range(ends - 1, 0, -1):  # complete once all longer ends are done
-                for size in range(1, min(longest, end) + 1):
+                for size in 1 + np.flatnonzero((found[:end, end] < self.size).any(axis=1)):
                     through = weights[found[size - 1, end], 0] + beta[end]
                     share = np.exp(alpha[end - size] + through - alpha[-1])
                     total += np.bincount(found[size - 1, end], counts[owner] * share, self.size + 1)

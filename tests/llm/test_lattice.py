@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexirank.llm import lattice as lattice_module
 from lexirank.llm.language import fit_languages, identify_languages, keep_known_languages
-from lexirank.llm.lattice import BLOCK, Lattice, read_vocabulary
+from lexirank.llm.lattice import Lattice, prior, read_vocabulary
 from lexirank.llm.likelihood import score_texts
 from lexirank.llm.words import WordValues, word_lists
 
@@ -44,10 +45,34 @@ def test_probability_and_counts_match_listing_all_segmentations():
     assert np.allclose(lattice.expected_counts(words, counts, weights[:, 0]), pieces_used)
 
 
+@pytest.mark.parametrize("stretch", [50, 8192])
+def test_long_words_count_every_segmentation_and_piece(monkeypatch, stretch):
+    monkeypatch.setattr(lattice_module, "STRETCH", stretch)
+    pieces, scores = read_vocabulary(VOCABULARY)
+    weights, numbers = prior(scores), {p: i for i, p in enumerate(pieces)}
+    words = [b"https://example.org/" + b"some-path/" * 18, "日本語の長い文".encode() * 12, b"-" * 200, b"ab" * 20]
+    assert max(map(len, pieces)) > 16
+    expected, used = [], np.zeros(len(pieces))
+    for word in words:
+        text = b" " + word
+        ways = [(a, b, numbers[text[a:b]]) for b in range(len(text) + 1) for a in range(b) if text[a:b] in numbers]
+        alpha, beta = [0.0] + [-np.inf] * len(text), [-np.inf] * len(text) + [0.0]
+        for a, b, i in ways:
+            alpha[b] = np.logaddexp(alpha[b], alpha[a] + weights[i])
+        for a, b, i in reversed(ways):
+            beta[a] = np.logaddexp(beta[a], beta[b] + weights[i])
+        for a, b, i in ways:
+            used[i] += 3 * np.exp(alpha[a] + weights[i] + beta[b] - alpha[-1])
+        expected.append(alpha[-1])
+    lattice = Lattice(pieces)
+    assert np.allclose(lattice.log_likelihood(words, weights[:, None])[:, 0], expected)
+    assert np.allclose(lattice.expected_counts(words, np.full(len(words), 3.0), weights), used)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"])
 def test_every_byte_string_has_a_probability(name):
     pieces, scores = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    words = [b"", b"\x00\xff", "Ünïcode\U0001f600".encode(), b"x" * (3 * BLOCK), bytes(range(33, 256)) * 20]
+    words = [b"", b"\x00\xff", "Ünïcode\U0001f600".encode(), b"x" * 150, bytes(range(33, 256)) * 20]
     found = Lattice(pieces).log_likelihood(words, np.full((len(pieces), 1), -math.log(len(pieces))))
     assert np.isfinite(found).all() and len(scores) == len(pieces)
 

@@ -36,6 +36,13 @@ def test_ids_equal_those_of_the_tokenizer_definition():
     assert [tokenizer.encode(t).tolist() for t in some] == expected_ids(some)
 
 
+def test_long_runs_of_white_space():
+    with open(VOCABULARY, "rb") as file:
+        tokenizer = ByteTokenizer(file.read())
+    some = [" " * 2_000_000, "a" + "\n" * 1_500_000 + "b", " \t\u3000" * 5_000 + " word", "x  y" + "\xa0" * 20_000 + "\x1c" * 20_000 + "  z"]
+    assert all(tokenizer.encode(t).tolist() == ids for t, ids in zip(some, expected_ids(some), strict=True))
+
+
 def test_the_curve_visits_every_place_in_single_steps():
     for dimensions, bits in [(2, 3), (3, 2), (4, 2)]:
         places = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))

@@ -133,5 +133,7 @@ def identify_languages(docs: DataFrame, languages: tuple[list[str], np.ndarray],
 def keep_known_languages(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` whose language can be told, with ``lang`` set to it; ``lang`` also labels the texts learned from."""
     languages = fit_languages(docs.select("lang", "text"), vocabulary)
-    found = identify_languages(docs, languages, vocabulary).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # Numbered names, so that no column of ``docs`` is taken for a result.
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    found = identify_languages(docs.withColumnsRenamed(names), languages, vocabulary, names["text"]).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select(*(F.col("lang_pred" if c == "lang" else n).alias(c) for c, n in names.items()))

@@ -87,15 +87,16 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; the fingerprint is a signed 64-bit integer."""
+    """``(doc_id, fingerprint, text_hash)`` of every row; the fingerprint is a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py(), shingle) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(prints, pa.int64()), batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", "text_hash"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    some = [F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("text_hash")]
+    return docs.select(some).mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 def _keys(prints: DataFrame) -> DataFrame:
@@ -135,6 +136,20 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.union(members.select(centre.alias("a"), F.explode("members").alias("b")).where("a != b"))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, doc_id: str, text: str) -> DataFrame:
+    """``(doc_id, fingerprint, text_hash, root, component_id)`` of every row; ``root`` is a fingerprint that names the group."""
+    if max_bits not in (1, 2):
+        raise ValueError("max_bits must be 1 or 2")
+    prints = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = components(_links(distinct, max_bits), "a", "b")
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return prints.join(named.select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -147,26 +162,19 @@ def near_duplicate_groups(
     have fingerprint zero and are linked like any other.  Rows with a null id
     take part but never name a group.  Other columns are ignored.
     """
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
-    prints = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(_links(distinct, max_bits), "a", "b")
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, shingle, max_bits, doc_id, text).select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate group.
+    """``docs`` with only one row of each near-duplicate group, one with the smallest ``doc_id``.
 
-    A repeated id is kept once.  Rows without an id belong to no group that
+    Rows that share an id but not their text may belong to different groups, and
+    then each counts for its own.  Rows without an id belong to no group that
     could name them and stay.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    grouped = _grouped(docs, shingle, max_bits, "doc_id", "text").where("doc_id = component_id")
+    kept = grouped.groupBy("root", "doc_id").agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash")
+    hashed = docs.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"), "doc_id")
+    found = hashed.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return found.select("row.*").unionByName(docs.where("doc_id is null"))

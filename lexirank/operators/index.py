@@ -70,7 +70,7 @@ def rank_postings(counts: DataFrame, partitions: int | None = None) -> DataFrame
     word to one task (see :mod:`lexirank.operators.ranking`).
     """
     base = counts.select("word", "doc", F.col("cnt").cast("long").alias("cnt"))
-    return rank_within(base, "word", posting_order(), "pos", partitions=partitions)
+    return rank_within(base, "word", posting_order(), "pos", partitions=partitions, ordered=["cnt", "doc"])
 
 
 def top_k_postings(counts: DataFrame, k: int = 10) -> DataFrame:

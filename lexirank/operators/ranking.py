@@ -10,7 +10,7 @@ document, so that one task would rank a large share of the whole index.
 1. ``repartitionByRange`` on the full ordering ``(g, order...)``.  Spark samples
    the keys, so a hot group is split over several consecutive partitions.
 2. Each partition is sorted and numbered locally (a run counter per group) in
-   one vectorised pass over Arrow batches.
+   one vectorised pass over a hash of the group.
 3. Only the first group of a partition can continue from earlier partitions.
    A summary with one row per partition (first and last group and their row
    counts) gives that carry; it has at most as many rows as there are
@@ -28,14 +28,13 @@ whole vocabulary), using per-partition row counts as offsets;
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 _PART = "__part"
 _LOCAL = "__local_pos"
@@ -54,40 +53,31 @@ def _range_partitions(df: DataFrame, partitions: int | None) -> int:
     return int(initial) if initial else int(conf.get("spark.sql.shuffle.partitions"))
 
 
-def _range_keys(df: DataFrame, order: Sequence[Column]) -> list[Column]:
-    """Range keys that reference every column, so no branch can prune the exchange's input."""
-    return list(order) + [F.col(c) for c in df.columns]
+def _range_keys(df: DataFrame, order: Sequence[Column], ordered: Sequence[str] = ()) -> list[Column]:
+    """Range keys that reference every column, so no branch can prune the exchange's input.
+
+    ``ordered`` names columns that ``order`` is known to refer to.
+    """
+    return list(order) + [F.col(c) for c in df.columns if c not in ordered]
 
 
 def _reuse_enabled(df: DataFrame) -> bool:
     return df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "true"
 
 
-def _local_positions(group_index: int):
-    """Arrow batch function numbering rows 1.. within each run of equal group values."""
-
-    def run(batches):
-        prev = None
-        run_len = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            groups = batch.column(group_index)
-            starts = np.empty(n, dtype=bool)
-            first = groups[0].as_py()
-            starts[0] = prev is None or first != prev
-            if n > 1:
-                differs = pc.not_equal(groups.slice(1), groups.slice(0, n - 1))
-                starts[1:] = differs.fill_null(True).to_numpy(zero_copy_only=False)
-            idx = np.arange(n, dtype=np.int64)
-            last_start = np.maximum.accumulate(np.where(starts, idx, -1))
-            pos = np.where(last_start < 0, run_len + idx + 1, idx - last_start + 1)
-            prev = groups[n - 1].as_py()
-            run_len = int(pos[-1])
-            yield batch.append_column(_LOCAL, pa.array(pos, pa.int64()))
-
-    return run
+@F.arrow_udf(LongType())
+def _place_in_run(groups: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number rows 1.. within each run of equal numbers, going on from one batch to the next."""
+    last, length = None, 0
+    for batch in groups:
+        values = batch.to_numpy()
+        rows = np.arange(len(values))
+        starts = np.append(last is None or values[:1] != last, values[1:] != values[:-1])[: len(values)]
+        start = np.maximum.accumulate(np.where(starts, rows, -length))
+        places = rows - start + 1
+        if len(values):
+            last, length = values[-1], int(places[-1])
+        yield pa.array(places)
 
 
 def _carry_table(ranged: DataFrame, group: str) -> DataFrame:
@@ -127,12 +117,14 @@ def rank_within(
     order: Sequence[Column],
     pos_col: str = "pos",
     partitions: int | None = None,
+    ordered: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``pos_col`` = row_number() within ``group`` by ``order``, skew-proof.
 
     ``group`` must be a non-null column.  ``order`` should make the order total
     (rows equal in all sort keys are interchangeable, and either may get either
-    number).
+    number).  Naming the columns of ``order`` in ``ordered`` spares the range
+    exchange from sampling and comparing them twice.
     """
     full_order = [F.col(group).asc()] + list(order)
     if not _reuse_enabled(df):
@@ -140,12 +132,12 @@ def rank_within(
         return df.withColumn(pos_col, F.row_number().over(w).cast("long"))
 
     n = _range_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *_range_keys(df, full_order))
+    ranged = df.repartitionByRange(n, *_range_keys(df, full_order, [group, *ordered]))
     carry = _carry_table(ranged, group)
 
-    local_in = ranged.sortWithinPartitions(*full_order).withColumn(_PART, F.spark_partition_id())
-    schema = StructType(list(local_in.schema.fields) + [StructField(_LOCAL, LongType(), False)])
-    local = local_in.mapInArrow(_local_positions(local_in.columns.index(group)), schema)
+    # Only a hash of the group goes through Python; neighbouring groups would have to share it to be mistaken for one.
+    ordered = ranged.sortWithinPartitions(*full_order).withColumn(_PART, F.spark_partition_id())
+    local = ordered.withColumn(_LOCAL, _place_in_run(F.xxhash64(group)))
 
     pos = F.col(_LOCAL) + F.when(F.col(group) == F.col("__first_group"), F.col("__carry")).otherwise(0)
     out_cols = list(df.columns)

@@ -18,6 +18,8 @@ from lexirank.operators import concordance
 from lexirank.operators import history
 from lexirank.operators import index as ix
 from lexirank.operators import revisions as rv
+from lexirank.operators import similar
+from lexirank.operators import spelling
 from lexirank.operators import stats as st
 from lexirank.session import work_dir
 from lexirank.sources import countfiles as cf
@@ -168,6 +170,21 @@ def word_collocations(spark: SparkSession, tables_dir: str, least: float = 10.83
     return st.word_collocations(tb.passages(spark, tables_dir, "text"), least)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each document, the ``k`` others most alike in their use of words, for "see also" lists and grouping."""
+    stored = work_dir(spark, "word-weights")
+    similar.word_weights(_passage_counts(spark, tables_dir)).write.parquet(stored)
+    return similar.most_similar(spark.read.parquet(stored), k)
+
+
+def likely_misspellings(spark: SparkSession, tables_dir: str, distance: int = 2, ratio: int = 100) -> DataFrame:
+    """Rare words that are probably misspellings, each with the common word meant, to clean scanned or typed text."""
+    stored = work_dir(spark, "vocabulary")
+    totals = _single_words(spark, tables_dir).groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    totals.write.parquet(stored)
+    return spelling.likely_misspellings(spark.read.parquet(stored), distance, ratio)
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass estimate of the vocabulary size (HyperLogLog) and the exact token count."""
     return st.approx_vocabulary_size(ix.tokenize(tb.passages(spark, tables_dir)))

@@ -36,6 +36,7 @@ CASES = [
     (tables.run_key_summary, "run_key_summary"),
     (tables.posting_list_prefix_lookup, "prefix_postings"),
     (tables.index_history, "index_history"),
+    (tables.likely_misspellings, "likely_misspellings"),
 ]
 
 

@@ -190,7 +190,9 @@ def phrase_counts(texts: DataFrame, shortest: int, longest: int, parts: DataFram
         yield from passed(last=True)
 
     found = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    # Blocks are folded already, so another fold before the shuffle would only take memory.
+    key = ["lang", "words", "phrase"]
+    return found.repartition(*key).groupBy(*key).agg(F.sum("n").alias("n"))
 
 
 def _merged(stream: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

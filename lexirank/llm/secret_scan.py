@@ -4,14 +4,15 @@ Every version of every file is addressed by the hash of its content, so a text
 that stands under many paths, or comes back in a later version, is one blob.
 The ledger records which blobs were scanned with which version of which rule.
 A run scans only pairs that the ledger lacks: new contents with all rules, known
-contents with new or changed rules.  Findings are joined back to all paths.
+contents with new or changed rules.  What it scanned is appended to the ledger,
+and findings are joined back to all paths.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexirank.llm.storage import stored
@@ -50,36 +51,40 @@ WEB_TOKEN = Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]
 RULES = (ASSIGNED, ACCESS_KEY, HEX_RUN, PRIVATE_KEY, WEB_TOKEN)
 
 
-def _spans(text: Column, rule: Rule) -> Column:
-    """Start and end, in characters, of the rule's matches from left to right.
+def _parts(text: Column, rule: Rule) -> Column:
+    """Each match's length, that of its measured group, and the text since the match before.
 
-    A match begins after all earlier matches and the text between them.
+    A last part holds only the text after all matches.
     """
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    measured = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    found, measured = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)) for group in (0, rule.group))
     parts = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(found, F.length).alias("size"),
-        F.transform(measured, F.length).alias("measured"),
+        F.transform(measured, lambda group: F.length(group) >= rule.least).alias("counts"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    return F.when(text.rlike(rule.pattern), parts)
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["size"], F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        spans = F.when(part["measured"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
+def _spans(parts: DataFrame) -> DataFrame:
+    """``(blob, rule, spans)`` from ``(blob, rule, parts)``: start and end of matches, in characters.
+
+    A match starts after all earlier matches and the text between them, which a
+    running sum gives in time linear in the number of matches.
+    """
+    places = parts.select("blob", "rule", F.posexplode_outer("parts").alias("place", "part"))
+    # A path may hold the same blob twice.
+    places = places.repartition("blob", "rule").dropDuplicates(["blob", "rule", "place"])
+    in_order = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("part.gap") + F.coalesce("part.size", F.lit(0))).over(in_order).cast("int")
+    span = F.when(F.col("part.counts"), F.struct((F.col("end") - F.col("part.size")).alias("start"), "end"))
+    return places.withColumn("end", end).groupBy("blob", "rule").agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("spans"))
 
 
 def scan_blobs(files: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: DataFrame | None = None) -> DataFrame:
-    """The ledger ``(blob, rule, spans)`` after scanning what it lacked.
+    """The rows ``(blob, rule, spans)`` that the ledger lacked, to be appended to it.
 
-    ``files`` has columns ``path``, ``blob`` and ``text``.  The result has a row
-    for each blob of ``files`` and rule version, and every earlier row.
+    ``files`` has columns ``path``, ``blob`` and ``text``.  With the result, the
+    ledger has a row for each blob of ``files`` and rule version.
     """
     names = F.array(*(F.lit(r.name) for r in rules))
     blobs = files.groupBy("blob").agg(F.min("path").alias("path"))
@@ -98,15 +103,15 @@ def scan_blobs(files: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: DataFr
                 *(
                     F.struct(
                         F.lit(r.name).alias("rule"),
-                        F.when(F.array_contains("unseen", r.name), _spans(F.col("text"), r)).alias("spans"),
+                        F.array_contains("unseen", r.name).alias("unseen"),
+                        F.when(F.array_contains("unseen", r.name), _parts(F.col("text"), r)).alias("parts"),
                     )
                     for r in rules
                 )
             )
         ).alias("scan"),
-    ).select("blob", "scan.rule", "scan.spans")
-    scanned = scanned.where("spans is not null").distinct()
-    return stored(scanned if ledger is None else ledger.select("blob", "rule", "spans").unionByName(scanned), "ledger")
+    ).where("scan.unseen")
+    return stored(_spans(scanned.select("blob", "scan.rule", "scan.parts")), "ledger")
 
 
 def find_secrets(
@@ -116,7 +121,7 @@ def find_secrets(
     path: str = "doc_id",
     text: str = "text",
 ) -> tuple[DataFrame, DataFrame]:
-    """``(path, spans)`` for every row of ``docs``, and the new ledger.
+    """``(path, spans)`` for every row of ``docs``, and the rows to append to the ledger.
 
     ``spans`` is an array of ``(start, place, kind, end)`` ordered by start, then
     by the rule's place in ``rules``.  Null texts count as empty.  ``path`` may
@@ -129,7 +134,8 @@ def find_secrets(
         blob.alias("blob"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    after = scan_blobs(files, rules, ledger)
+    added = scan_blobs(files, rules, ledger)
+    after = added if ledger is None else ledger.select("blob", "rule", "spans").unionByName(added)
 
     place = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.name, i)))
     kind = F.create_map(*(F.lit(x) for r in rules for x in (r.name, r.kind)))
@@ -140,4 +146,4 @@ def find_secrets(
     )
     empty = F.array().cast(by_blob.schema["spans"].dataType)
     paths = docs.select(F.col(path).alias("path"), blob.alias("blob")).join(by_blob, "blob", "left")
-    return paths.select("path", F.coalesce("spans", empty).alias("spans")), after
+    return paths.select("path", F.coalesce("spans", empty).alias("spans")), added

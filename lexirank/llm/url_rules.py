@@ -3,16 +3,16 @@
 A rule names a host and a path prefix.  It fits that host and its subdomains, for
 paths that start with the prefix.  As keys ``(reversed host, path)`` sort, all
 paths with a prefix lie in one interval, and the intervals of a host's rules
-nest.  Every URL is placed under its own host and each parent domain, then one
-sweep per host walks rules and URLs in key order: an interval's start pushes its
+nest.  Every URL is placed under its own host and each parent domain that has
+rules, then one sweep per host walks rules and URLs in key order: an interval's start pushes its
 rule on a stack, its end pops it, and a URL meets the rule on top, the longest
 that fits.
 
 The stack needs no code of its own.  Its height is a running sum of starts and
 ends, and its top is the last rule started at that height.
 
-URLs of one host are dealt over ``LANES`` sweeps that each see all of the host's
-rules, so a host with a large share of the URLs is not one task's work.
+A host with very many URLs is not one task's work: they are dealt over as many
+sweeps as their number asks for, and each sweep sees all of the host's rules.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 64
+#: About how many URLs of a domain go through one sweep.
+SWEPT_TOGETHER = 1_000_000
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -36,10 +37,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _sweep(points: DataFrame, rules: DataFrame) -> DataFrame:
+def _sweep(points: DataFrame, rules: DataFrame, swept_together: int) -> DataFrame:
     """``points`` (domain, host, path) with the longest rule of that domain that fits the path."""
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
-    ruled = rules.select("domain", lanes.alias("lane"), F.encode("prefix", "utf-8").alias("key"), "rule")
+    sizes = points.groupBy("domain").agg(F.ceil(F.count(F.lit(1)) / swept_together).cast("int").alias("lanes"))
+    lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    ruled = rules.join(sizes, "domain").select("domain", lanes.alias("lane"), F.encode("prefix", "utf-8").alias("key"), "rule")
     none = F.lit(None)
     # A byte that UTF-8 never holds ends an interval after every path with its prefix.
     ends = ruled.select("domain", "lane", F.expr("key || X'FF'").alias("key"), none.cast(ruled.schema["rule"].dataType).alias("rule"))
@@ -48,9 +50,9 @@ def _sweep(points: DataFrame, rules: DataFrame) -> DataFrame:
         .union(ends.withColumn("step", F.lit(-1)))
         .select("*", none.cast("string").alias("host"), none.cast("string").alias("path"))
     )
-    urls = points.select(
+    urls = points.join(sizes, "domain").select(
         "domain",
-        F.pmod(F.xxhash64("host", "path"), F.lit(LANES)).cast("int").alias("lane"),
+        F.pmod(F.xxhash64("host", "path"), F.col("lanes")).cast("int").alias("lane"),
         F.encode("path", "utf-8").alias("key"),
         none.cast(ruled.schema["rule"].dataType).alias("rule"),
         F.lit(0).alias("step"),
@@ -70,7 +72,14 @@ def _sweep(points: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_id: str = "page_id", url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    page_id: str = "page_id",
+    url: str = "url",
+    swept_together: int = SWEPT_TOGETHER,
+) -> DataFrame:
     """``(page_id, host, path, rule, verdict)``, a row for each row of ``pages``.
 
     ``rules`` has columns ``host``, ``path`` and ``verdict``.  Of the rules that
@@ -92,8 +101,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_
     depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(deepest, 1))))
     points = judged.select("host", "path").distinct().select(
         F.explode(F.transform(depths, lambda n: F.array_join(F.slice(labels, 1, n), "."))).alias("domain"), "host", "path"
-    )
-    best = _sweep(points, keyed).groupBy("host", "path").agg(F.max("top").alias("top"))
+    ).join(keyed.select("domain").distinct(), "domain", "left_semi")
+    best = _sweep(points, keyed, swept_together).groupBy("host", "path").agg(F.max("top").alias("top"))
     return judged.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("top.rule").alias("rule"), F.coalesce("top.verdict", F.lit(default)).alias("verdict")
     )

@@ -51,10 +51,21 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark):
     marked = ledger.selectExpr("blob", "rule", "array(named_struct('start', 7, 'end', 9)) AS spans")
     new = spark.createDataFrame([(1, "token = abcdefgh"), (4, "AKIA" + "A" * 16)], "doc_id long, text string")
     changed = (Rule("assign", ASSIGNED.pattern, 2, 3, version=2), ACCESS_KEY)
-    found, after = find_secrets(new, changed, marked)
+    found, added = find_secrets(new, changed, marked)
     spans = {r.path: [tuple(s) for s in r.spans] for r in found.collect()}
     assert spans == {1: [(0, 0, "assign", 16), (7, 1, "access", 9)], 4: [(0, 1, "access", 20)]}
-    assert after.count() == ledger.count() + 1 + 2
+    # The changed rule for the old text, and both rules for the new one.
+    assert added.count() == 1 + 2
+    again, none = find_secrets(new, changed, marked.unionByName(added))
+    assert none.count() == 0 and {r.path: [tuple(s) for s in r.spans] for r in again.collect()} == spans
+
+
+def test_a_text_with_very_many_finds(spark):
+    n = 200_000
+    docs = spark.createDataFrame([(1, "token=abcdef " * n, None)], DOCS)
+    found, _ = find_secrets(docs)
+    row = found.selectExpr("size(spans) AS n", "spans[size(spans) - 1] AS last").first()
+    assert (row.n, row["last"].start, row["last"].end) == (n, 13 * (n - 1), 13 * n - 1)
 
 
 def test_null_paths_and_an_empty_table(spark):

@@ -31,8 +31,10 @@ def test_verdicts_match_trying_every_rule(spark):
     urls = [f"{rng.choice(['http', 'x'])}://{host()}{rng.choice(paths)}{rng.choice(['', '?q=/a', '#f?', '/z'])}" for _ in range(400)]
     urls += [None, "", "no scheme/a", "://", "http://NET/a", "a://b://net/a", "http://" + "a." * 3000 + "net/a", "http://a.net?x://b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls + urls)], PAGES)
-    got = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
-    assert len(got) == 2 * len(urls)
+    ruled = spark.createDataFrame(rules, "host string, path string, verdict string")
+    # In one sweep for each domain, and in many.
+    got = judge_urls(pages, ruled).collect() + judge_urls(pages, ruled, swept_together=7).collect()
+    assert len(got) == 4 * len(urls)
     for row in got:
         assert tuple(row)[1:] == plain_verdict(urls[row.page_id % len(urls)], rules), urls[row.page_id % len(urls)]
 

@@ -169,11 +169,19 @@ def index_file_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
     compact_every: int | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Count every new text file under ``folder`` once, keeping per-(word, file) totals current."""
+    """Count every new text file under ``folder`` once, keeping per-(word, file) totals current.
+
+    A micro-batch takes all new files, or at most ``max_files`` of them, or files of
+    at most ``max_bytes`` in all.  Many small files need the limit in bytes: each
+    micro-batch has a fixed cost, however little it reads.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     lines = corpus_lines(reader.text(folder))
     # One row per word occurrence, folded inside each task before the shuffle.
     counts = lines.select(F.explode(words("text")).alias("word"), "doc", F.lit(1).cast("long").alias("cnt"))

@@ -63,3 +63,12 @@ def test_posting_lists_keep_rank_order(spark):
     counts = spark.createDataFrame([("a", "y", 1), ("a", "x", 1), ("a", "z", 4)], "word string, doc string, cnt long")
     (row,) = ix.posting_lists(counts).collect()
     assert [(p.doc, p.cnt) for p in row.postings] == [("z", 4), ("x", 1), ("y", 1)]
+
+
+def test_words_are_counted_inside_each_line(spark):
+    lines = _corpus(spark).selectExpr("doc AS path", "monotonically_increasing_id() AS byte_offset", "text")
+    got = ix.positional_postings(lines)
+    counted = {(r.word, r.path): r.cnt for r in got.collect()}
+    assert counted == {(r.word, r.doc): r.cnt for r in ix.count_words(_corpus(spark)).collect()}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan

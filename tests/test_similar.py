@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lexirank.operators import similar
 from lexirank.operators.similar import most_similar, word_weights
 from lexirank.plans import tables
 from tests.helpers import data_dir
@@ -69,3 +70,19 @@ def test_common_words_are_left_out_of_the_join(spark):
     check(most_similar(weights).collect(), every_pair(counts), 10)
     least = {r.word: r.rest for r in weights.where("doc = 'd1-1'").collect()}
     assert max(v for w, v in least.items() if w.startswith("common")) < 0.1 < least["family1"]
+
+
+def test_blocks_are_multiplied_without_a_row_for_each_pair_and_word(spark, monkeypatch):
+    # Small blocks and products, so that documents meet across blocks, and common and rare words take both ways.
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(similar, "PRODUCT_WORDS", 3)
+    monkeypatch.setattr(similar, "COMMON", 0.3)
+    counts = {f"d{i}": {f"w{j}": 1 + i * j % 5 for j in range(2, 40) if i % j < 3} for i in range(90)}
+    rows = [(w, d, n) for d, c in counts.items() for w, n in c.items()]
+    found = most_similar(word_weights(spark.createDataFrame(rows, "word string, doc string, cnt long")))
+    got, expected = found.collect(), every_pair(counts)
+    check(got, expected, 10)
+    for r in got:
+        assert r.similarity == pytest.approx(sorted(expected[r.doc].values(), reverse=True)[r.rank - 1])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("FlatMapCoGroupsInArrow") < plan.index("Join")  # only the weights are joined

@@ -54,17 +54,19 @@ def parse_counts(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(doc == "", F.lit("empty_doc"))
         .when((field != "") & parsed_cnt.isNull(), F.lit("bad_count"))
     )
+    parsed = F.struct(
+        F.when(hyphen > 0, F.substring_index(F.col("__key"), "-", 1)).alias("word"),
+        doc.alias("doc"),
+        F.when(field == "", F.lit(0).cast("long")).otherwise(parsed_cnt).alias("cnt"),
+        problem.alias("problem"),
+    )
+    # Inlined from an array of one row, so that a filter on a parsed column stays above the
+    # parsing; pushed below it, the filter would parse each line again dozens of times.
     return (
         lines.withColumn("__t", F.regexp_replace(F.col(line), "^\\s+|\\s+$", ""))
         .withColumn("__key", key)
         .withColumn("__field", F.regexp_extract(rest, "^\\s*(\\S+)", 1))
-        .select(
-            *lines.columns,
-            F.when(hyphen > 0, F.substring_index(F.col("__key"), "-", 1)).alias("word"),
-            doc.alias("doc"),
-            F.when(field == "", F.lit(0).cast("long")).otherwise(parsed_cnt).alias("cnt"),
-            problem.alias("problem"),
-        )
+        .select(*lines.columns, F.inline(F.array(parsed)))
     )
 
 

@@ -39,6 +39,15 @@ def test_parse_counts(spark):
             assert got[i] == expected, line
 
 
+def test_filtering_parsed_lines_parses_each_line_once(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(line,) for line, _ in LINES], "line string").write.parquet(path)
+    parsed = cf.parse_counts(spark.read.parquet(path))
+    for kept in (cf.valid_counts(parsed), cf.malformed_lines(parsed)):
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_replace(line") == 1
+
+
 def test_strict_mode_fails_on_a_malformed_line(spark):
     df = spark.createDataFrame([("a-x\t1",), ("a-x\tNaN",)], "line string")
     with pytest.raises((PySparkException, Py4JJavaError)):

word_collocations: count the word pairs once and keep them as a table

Symptom: word_collocations shuffled about twenty times the size of its passages, and split every text into words four times.
Evidence: The pair counts feed two joins, the two word totals and the grand total. Spark planned the count anew for each of them: four equal stages each wrote 208 MB of pairs.
Fix: The pairs are counted once into a Parquet table below the checkpoint folder. The totals and joins read that table, and the totals only the columns they need. No join is forced to broadcast a word table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 768 s, shuffle 7.84 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.83 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7296 -> 2696 s, shuffle 39.56 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 4.34 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1532 -> 654 s, shuffle 7.84 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.83 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -167,7 +167,9 @@ def saved_index_search(
 
 def word_collocations(spark: SparkSession, tables_dir: str, least: float = 10.83) -> DataFrame:
     """Word pairs that stand side by side clearly more often than chance: names and set phrases."""
-    return st.word_collocations(tb.passages(spark, tables_dir, "text"), least)
+    stored = work_dir(spark, "word-pairs")
+    st.word_pairs(tb.passages(spark, tables_dir, "text")).write.parquet(stored)
+    return st.word_collocations(spark.read.parquet(stored), least)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

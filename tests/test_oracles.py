@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lexirank.plans import tables
@@ -56,6 +58,16 @@ def test_collocations_match_reference(spark, scale):
     assert all(got[k] == pytest.approx(expected[k]) for k in got)
 
 
+def test_collocations_of_null_short_and_repeated_texts(spark, tmp_path):
+    folder = str(tmp_path)
+    texts = [None, "", "pear", "pear pear"] + ["Old Bridge"] * 20 + ["old\nbridge, a mill"] * 5 + ["a mill a bridge"] * 9
+    pq.write_table(pa.table({"doc": ["ch1"] * len(texts), "text": texts}), f"{folder}/passages.parquet")
+    got = {r[:3]: r[3:] for r in rows_of(tables.word_collocations(spark, folder))}
+    expected = {r[:3]: r[3:] for r in duckdb_rows(reference_sql("word_collocations"), folder)}
+    assert ("old", "bridge", 25) in got and got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_search_matches_reference(spark, scale):
     folder = data_dir(scale)

@@ -51,3 +51,8 @@ def test_prefix_lookup_filters_the_scan_of_the_saved_index(spark):
     found = tables.posting_list_prefix_lookup(spark, data_dir("sf0.001"), ["br", "Ko"])
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(word,br)" in plan and "StringStartsWith(word,ko)" in plan
+
+
+def test_collocations_split_the_text_into_words_only_once(spark):
+    plan = _plan(tables.word_collocations(spark, data_dir("sf0.001")))
+    assert "regexp_extract_all" not in plan and "ReadSchema: struct<first:string,second:string,cnt:bigint>" in plan

@@ -64,20 +64,19 @@ def number_lines(
     lines = located.withColumn("rid", F.monotonically_increasing_id())
 
     blocks = lines.groupBy("path", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
+    if global_order:
+        # Lines of all blocks before each one in name order, without one task sorting every block.
+        blocks = sum_before(blocks, [F.col("path").asc(), F.col("block").asc()], "n", "all_before")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    if global_order:
-        files = blocks.groupBy("path").agg(F.sum("n").alias("lines_in_file"))
-        # Lines of all files before each one in name order, without one task
-        # sorting every file.
-        files = sum_before(files, [F.col("path").asc()], "lines_in_file", "file_start")
-        blocks = blocks.join(files.select("path", "file_start"), "path")
 
     kept = keep(lines) if keep else lines
     extra = [c for c in kept.columns if c not in lines.columns]
-    numbered = kept.join(blocks, ["path", "block"])
-    line_no = (F.col("rid") - F.col("first_rid") + F.col("before")).cast("long")
+    # A task keeps only its few blocks in a hash table while the lines stream past; a merge join would sort all lines.
+    numbered = kept.join(blocks.hint("shuffle_hash"), ["path", "block"])
+    in_block = F.col("rid") - F.col("first_rid")
+    line_no = (in_block + F.col("before")).cast("long")
     cols = [F.col("path"), line_no.alias("line_no"), F.col("line"), *[F.col(c) for c in extra]]
     if global_order:
-        cols.append((F.col("file_start") + line_no).cast("long").alias("global_line_no"))
+        cols.append((in_block + F.col("all_before")).cast("long").alias("global_line_no"))
     return numbered.select(*cols)

@@ -62,6 +62,29 @@ def test_numbered_lines(spark, folder):
     assert got[("chap1", 3)] == "" and got[("chap1", 4)] == "last"
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in many blocks, and no table counts as small."""
+    changed = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_written_lines_are_numbered_over_all_blocks_without_sorting_them(spark, small_blocks, tmp_path):
+    parts = [[f"line {i}" for i in range(30)], [], ["", "", "x"], ["last"] * 25]
+    for i, part in enumerate(parts):
+        _write(str(tmp_path), f"part-{i:05}", "".join(f"{line}\n" for line in part).encode())
+    numbered = rp.read_written_lines(spark, str(tmp_path))
+    got = sorted((r.line_no, r.file, r.line) for r in numbered.collect())
+    expected = [(f"part-{i:05}", line) for i, part in enumerate(parts) for line in part]
+    assert got == [(n, *row) for n, row in enumerate(expected)]
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_build_index_end_to_end(spark, folder, tmp_path):
     out, counts = str(tmp_path / "report"), str(tmp_path / "counts")
     jobs.build_index(spark, folder, out, counts_path=counts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lexirank.plans import tables
+from lexirank.sources.countfiles import write_counts
 from tests.helpers import data_dir
 
 
@@ -56,3 +57,10 @@ def test_prefix_lookup_filters_the_scan_of_the_saved_index(spark):
 def test_collocations_split_the_text_into_words_only_once(spark):
     plan = _plan(tables.word_collocations(spark, data_dir("sf0.001")))
     assert "regexp_extract_all" not in plan and "ReadSchema: struct<first:string,second:string,cnt:bigint>" in plan
+
+
+def test_written_counts_are_sorted_from_a_saved_table(spark, monkeypatch):
+    sorted_tables = []
+    monkeypatch.setattr(tables.cf, "write_counts", lambda counts, output: sorted_tables.append(counts) or write_counts(counts, output))
+    tables.write_counts(spark, data_dir("sf0.001"))
+    assert "regexp_extract_all" not in sorted_tables[0]._jdf.queryExecution().optimizedPlan().toString()

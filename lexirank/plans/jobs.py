@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators import index as ix
+from lexirank.operators.ranking import ranks_in_order
 from lexirank.session import checkpoint_root
 from lexirank.sources import countfiles as cf
 from lexirank.sources.files import read_corpus, split_paths
@@ -59,7 +60,7 @@ def build_index(
     counts = ix.count_words(read_corpus(spark, plist)).checkpoint()
     if counts_path:
         cf.write_counts(counts, counts_path)
-    return write_index(ix.rank_postings(counts), output, shards)
+    return write_index(ix.rank_postings(counts), output, shards, in_order=ranks_in_order(spark))
 
 
 def read_back_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -92,7 +93,7 @@ def rank_counts_job(
     plist = _require_inputs(paths)
     require_new_paths(spark, [output, quarantine])
     counts = cf.read_counts(spark, plist, quarantine=quarantine, strict=strict)
-    return write_index(ix.rank_postings(counts), output)
+    return write_index(ix.rank_postings(counts), output, in_order=ranks_in_order(spark))
 
 
 def merge_count_runs(

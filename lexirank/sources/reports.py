@@ -40,18 +40,21 @@ def report_lines(ranked: DataFrame) -> DataFrame:
     return render_index(check_doc_names(ranked.select("word", "doc", "cnt", "pos")))
 
 
-def write_index(ranked: DataFrame, output: str, shards: int | None = None) -> DataFrame:
+def write_index(ranked: DataFrame, output: str, shards: int | None = None, in_order: bool = False) -> DataFrame:
     """Write the report of a ranked index as text and return its rows with a shard column.
 
     ``shards=None``: one globally ordered report (range-partitioned on
-    (word, pos), so no task sorts everything).  ``shards=n``: ``n`` shard files;
+    (word, pos), so no task sorts everything).  ``in_order``: the rows already
+    ascend by (word, pos) from the first partition to the last, as a ranking
+    leaves them, so they are written as they come.  ``shards=n``: ``n`` shard files;
     the shard of a word is ``pmod(hash(word), n)``, which is exactly Spark's
     hash partitioning, so each word's block lies in one file, sorted by
     (word, pos).  An existing output path is an error.
     """
     report = report_lines(ranked)
     if shards is None:
-        report.orderBy("word", "pos").select("line").write.mode("errorifexists").text(output)
+        ordered = report if in_order else report.orderBy("word", "pos")
+        ordered.select("line").write.mode("errorifexists").text(output)
         return report.withColumn("shard", F.lit(0))
     n = int(shards)
     if n < 1:

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from lexirank.operators import index as ix
+from lexirank.operators.ranking import ranks_in_order
 from lexirank.plans import jobs
 from lexirank.sources import files as fl
 from lexirank.sources import reports as rp
@@ -85,6 +87,33 @@ def test_written_lines_are_numbered_over_all_blocks_without_sorting_them(spark,
     assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_report_in_order_is_written_as_it_comes(spark, tmp_path):
+    # Not in word order, to show that nothing sorts the rows again.
+    ranked = spark.createDataFrame([("b", "d1", 2, 1), ("b", "d2", 1, 2), ("a", "d1", 1, 1)], "word string, doc string, cnt long, pos long")
+    written = {}
+    for in_order in (True, False):
+        out = str(tmp_path / f"report-{in_order}")
+        rp.write_index(ranked, out, in_order=in_order)
+        written[in_order] = [r.line for r in rp.read_written_lines(spark, out).orderBy("line_no").collect()]
+    assert written[True] == ["b", "<d1,\t2>", "<d2,\t1>", "a", "<d1,\t1>"]
+    assert written[False] == ["a", "<d1,\t1>", "b", "<d1,\t2>", "<d2,\t1>"]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_the_written_index_is_in_order_by_either_way_of_ranking(spark, tmp_path, reuse):
+    # "hot" stands in every document, so that its postings span many partitions.
+    counts = spark.createDataFrame([(w, f"d{i}", i % 3) for i in range(200) for w in ("hot", f"w{i % 7}")], "word string, doc string, cnt long")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rp.write_index(ix.rank_postings(counts), str(tmp_path / "report"), in_order=ranks_in_order(spark))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    got = [r.line for r in rp.read_written_lines(spark, str(tmp_path / "report")).orderBy("line_no").collect()]
+    rows = sorted((r.word, -r.cnt, r.doc) for r in counts.collect())
+    expected = [line for w in sorted({r[0] for r in rows}) for line in [w, *(f"<{d},\t{-n}>" for x, n, d in rows if x == w)]]
+    assert got == expected
+
+
 def test_build_index_end_to_end(spark, folder, tmp_path):
     out, counts = str(tmp_path / "report"), str(tmp_path / "counts")
     jobs.build_index(spark, folder, out, counts_path=counts)
